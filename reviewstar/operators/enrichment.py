@@ -47,19 +47,12 @@ def distinct_texts(rows: DataFrame, text_col: str = "findings") -> DataFrame:
 
 def sentiment_scores(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``text_key``, ``sentiment`` for every distinct text."""
+    # Pair each token with the one before it by zipping the array with itself shifted by one.
     toks = texts.select("text_key", tokens("text").alias("toks"))
+    previous = F.concat(F.array(F.lit("")), F.slice("toks", 1, F.greatest(F.size("toks") - 1, F.lit(0))))
     marked = toks.select(
-        "text_key",
-        F.explode(
-            F.transform(
-                "toks",
-                lambda t, i: F.struct(
-                    t.alias("term"),
-                    ((i > 0) & F.get(F.col("toks"), i - 1).isin(*NEGATION_WORDS)).alias("negated"),
-                ),
-            )
-        ).alias("tok"),
-    ).select("text_key", "tok.term", "tok.negated")
+        "text_key", F.explode(F.arrays_zip(F.col("toks").alias("term"), previous.alias("prev"))).alias("tok")
+    ).select("text_key", "tok.term", F.col("tok.prev").isin(*NEGATION_WORDS).alias("negated"))
     weights = lexicon.select(F.col("term"), F.col("weight").cast("long").alias("weight"))
     matched = lookup_join(marked, weights, "term")
     sums = matched.groupBy("text_key").agg(

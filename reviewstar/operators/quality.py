@@ -178,7 +178,7 @@ def raw_rule_violations(raw: DataFrame) -> DataFrame:
         ("null_findings", F.col("findings").isNull()),
     ]
     rules = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull())
-    return rows.drop("dup").withColumn("rules", rules).where(F.size("rules") > 0)
+    return rows.withColumn("rules", rules).drop("dup").where(F.size("rules") > 0)
 
 
 def rule_counts(violations: DataFrame) -> DataFrame:

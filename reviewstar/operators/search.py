@@ -1,8 +1,7 @@
 """Full-text search over case findings: index, scoring, rank fusion and JSON requests.
 
 Index. Each raw row with findings is a document keyed by ``(load_id, row_id)``; repeated rows
-are separate documents. Term counts are computed inside each row (sort the tokens, count the
-runs), so building postings needs no shuffle. Postings carry the document length, the norm of
+are separate documents. Postings carry the document length, the norm of
 its ``1 + ln(tf)`` weights and the filter attributes, so scoring never joins the document table;
 only the few top hits fetch their findings.
 
@@ -61,39 +60,26 @@ def documents(raw: DataFrame) -> DataFrame:
 
 
 def postings(raw: DataFrame) -> DataFrame:
-    """One row per (document, term) with ``tf``, the document length ``dl`` and norm ``dnorm``."""
-    sorted_tokens = raw.where(F.col("findings").isNotNull()).select(
-        *DOC_KEY, "reference_id", "diagnosis_category", "report_year",
-        F.array_sort(tokens("findings")).alias("s"),
-    ).withColumn("dl", F.size("s"))
-    # 1-based positions where a new run of equal tokens starts.
-    with_starts = sorted_tokens.withColumn(
-        "starts",
-        F.when(
-            F.col("dl") > 0,
-            F.filter(
-                F.sequence(F.lit(1), F.col("dl")),
-                lambda i: (i == 1) | (F.element_at(F.col("s"), i) != F.element_at(F.col("s"), F.greatest(i - 1, F.lit(1)))),
-            ),
-        ).otherwise(F.array().cast("array<int>")),
+    """One row per (document, term) with ``tf``, the document length ``dl`` and norm ``dnorm``.
+
+    Term counts are a grouped count of the exploded tokens (partially aggregated before the
+    shuffle); the per-document length and norm come from a second, much smaller aggregate. The
+    filter attributes are joined on last, so the findings text never enters a shuffle.
+    """
+    docs = raw.where(F.col("findings").isNotNull())
+    tf = (
+        docs.select(*DOC_KEY, F.explode(tokens("findings")).alias("term"))
+        .groupBy(*DOC_KEY, "term")
+        .agg(F.count(F.lit(1)).alias("tf"))
+    )
+    norms = tf.groupBy(*DOC_KEY).agg(
+        F.sum("tf").alias("dl"),
+        F.sqrt(F.sum(F.pow(1 + F.log(F.col("tf").cast("double")), 2))).alias("dnorm"),
     )
-    with_runs = with_starts.withColumn(
-        "runs",
-        F.transform(
-            F.col("starts"),
-            lambda p, k: F.struct(
-                F.element_at(F.col("s"), p).alias("term"),
-                (F.coalesce(F.get(F.col("starts"), k + 1), F.col("dl") + 1) - p).cast("long").alias("tf"),
-            ),
-        ),
-    ).withColumn(
-        "dnorm",
-        F.sqrt(F.aggregate("runs", F.lit(0.0), lambda acc, r: acc + F.pow(1 + F.log(r["tf"]), 2))),
+    attrs = docs.select(*DOC_KEY, "reference_id", "diagnosis_category", "report_year")
+    return tf.join(norms, DOC_KEY).join(attrs, DOC_KEY).select(
+        *DOC_KEY, "term", "tf", "dl", "dnorm", "reference_id", "diagnosis_category", "report_year"
     )
-    return with_runs.select(
-        *DOC_KEY, "dl", "dnorm", "reference_id", "diagnosis_category", "report_year",
-        F.explode("runs").alias("run"),
-    ).select(*DOC_KEY, "run.term", "run.tf", "dl", "dnorm", "reference_id", "diagnosis_category", "report_year")
 
 
 def dictionary(post: DataFrame) -> DataFrame:
@@ -219,7 +205,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     v = F.try_parse_json(body)
-    trimmed = F.trim(body, " \t\r\n")  # a body must be exactly one object
+    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")  # a body must be exactly one object
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)) & trimmed.startswith("{") & trimmed.endswith("}")
 
     def kind(path: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewstar.operators.enrichment import enrich
 from reviewstar.plans import loads
-from reviewstar.plans.common import inputs
+from reviewstar.plans.common import inputs, one_delta_load
 from reviewstar.sources.landing import with_null_tokens
 from reviewstar.sources.tables import Warehouse
 
@@ -36,11 +36,7 @@ def enrich_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after a delta append and enrichment of the rows still pending."""
-    src = inputs(spark, data_dir)
-    wh = Warehouse.fresh(spark, "pending")
-    loads.land_initial(wh, src.cases, src.lexicon)
-    wh.commit(0)
-    loads.delta_load(wh, loads.pending_deliveries(wh, src.deliveries), src.lexicon, loads.Stages(fact=False, index=False, reports=False, checks=False))
+    wh, src = one_delta_load(spark, data_dir, loads.Stages(fact=False, index=False, reports=False, checks=False), "pending")
     return wh.read("imr_raw").select("reference_id", "findings", "file_name", "sentiment", "summary")
 
 

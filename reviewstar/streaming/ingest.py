@@ -1,6 +1,7 @@
 """Ingest delivered case files as a stream into the raw layer, each file name once.
 
-The source is a landing folder where each delivery arrives as one file of delivered lines
+The source is a landing folder where each delivery arrives as one file (flat, or in its own
+``key=value`` folder) of delivered lines
 (``file_name``, ``line_no``, ``arrived_at`` and the eleven case fields). Files are taken oldest
 first. Each micro-batch keeps, per file name, the lines of its earliest delivery in the batch,
 drops file names that an earlier batch already loaded, applies the null-token rule and writes

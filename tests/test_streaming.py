@@ -18,7 +18,7 @@ def _delivery(file_name, arrived, n, tag):
 
 def _land(spark, folder, rows, stamp):
     df = spark.createDataFrame(rows, DELIVERY_SCHEMA)
-    path = os.path.join(folder, f"d{stamp}")
+    path = os.path.join(folder, f"delivery={int(stamp)}")
     df.coalesce(1).write.parquet(path)
     for f in os.scandir(path):
         os.utime(f.path, (stamp, stamp))

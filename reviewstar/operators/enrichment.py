@@ -36,13 +36,23 @@ SENTIMENT_DAMPING = 15.0
 
 
 def distinct_texts(rows: DataFrame, text_col: str = "findings") -> DataFrame:
-    """One row per distinct non-NULL text: ``text_key``, ``text``."""
-    return (
+    """One row per distinct non-NULL text: ``text_key``, ``text``, hash-partitioned by ``text_key``.
+
+    The result is checkpointed: the texts are shuffled once, every later step reuses that
+    partitioning without another exchange, and the lineage back to the raw rows is cut.
+    """
+    texts = (
         rows.where(F.col(text_col).isNotNull())
         .select(text_key(text_col).alias("text_key"), F.col(text_col).alias("text"))
         .groupBy("text_key")
         .agg(F.first("text").alias("text"))
     )
+    return texts.checkpoint()
+
+
+def _co_partitioned(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join two frames keyed by text; never broadcast, since both grow with the text volume."""
+    return left.join(right.hint("shuffle_hash"), on, how)
 
 
 def sentiment_scores(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -51,19 +61,12 @@ def sentiment_scores(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     toks = texts.select("text_key", tokens("text").alias("toks"))
     previous = F.concat(F.array(F.lit("")), F.slice("toks", 1, F.greatest(F.size("toks") - 1, F.lit(0))))
     marked = toks.select(
-        "text_key", F.explode(F.arrays_zip(F.col("toks").alias("term"), previous.alias("prev"))).alias("tok")
-    ).select("text_key", "tok.term", F.col("tok.prev").isin(*NEGATION_WORDS).alias("negated"))
+        "text_key", F.explode_outer(F.arrays_zip(F.col("toks").alias("term"), previous.alias("prev"))).alias("tok")
+    ).select("text_key", F.col("tok.term").alias("term"), F.col("tok.prev").isin(*NEGATION_WORDS).alias("negated"))
     weights = lexicon.select(F.col("term"), F.col("weight").cast("long").alias("weight"))
-    matched = lookup_join(marked, weights, "term")
-    sums = matched.groupBy("text_key").agg(
-        F.sum(F.when(F.col("negated"), -F.col("weight")).otherwise(F.col("weight"))).alias("s")
-    )
-    s = F.coalesce(F.col("s"), F.lit(0)).cast("double")
-    return (
-        texts.select("text_key")
-        .join(sums, "text_key", "left")
-        .select("text_key", (s / F.sqrt(s * s + F.lit(SENTIMENT_DAMPING))).alias("sentiment"))
-    )
+    matched = lookup_join(marked, weights, "term", "left")
+    s = F.coalesce(F.sum(F.when(F.col("negated"), -F.col("weight")).otherwise(F.col("weight"))), F.lit(0)).cast("double")
+    return matched.groupBy("text_key").agg((s / F.sqrt(s * s + F.lit(SENTIMENT_DAMPING))).alias("sentiment"))
 
 
 def summaries(texts: DataFrame) -> DataFrame:
@@ -75,15 +78,16 @@ def summaries(texts: DataFrame) -> DataFrame:
         .groupBy("text_key", "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    sents = texts.select("text_key", F.posexplode(sentences("text")).alias("sidx", "sentence"))
+    # Outer explode keeps texts without any sentence, which summarize to ''.
+    sents = texts.select("text_key", F.posexplode_outer(sentences("text")).alias("sidx", "sentence"))
     sentence_terms = sents.select("text_key", "sidx", F.explode(tokens("sentence")).alias("term")).where(long_token)
     scores = (
-        sentence_terms.join(counts, ["text_key", "term"])
+        _co_partitioned(sentence_terms, counts, ["text_key", "term"])
         .groupBy("text_key", "sidx")
         .agg(F.avg("n").alias("score"))
     )
     ranked = (
-        sents.join(scores, ["text_key", "sidx"], "left")
+        _co_partitioned(sents, scores, ["text_key", "sidx"], "left")
         .withColumn("score", F.coalesce("score", F.lit(0.0)))
         .withColumn(
             "pick",
@@ -91,25 +95,12 @@ def summaries(texts: DataFrame) -> DataFrame:
         )
         .where(F.col("pick") <= SUMMARY_SENTENCES)
     )
-    picked = ranked.groupBy("text_key").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("sidx", "sentence"))), lambda x: x["sentence"]),
-            " ",
-        ).alias("summary")
-    )
-    return (
-        texts.select("text_key")
-        .join(picked, "text_key", "left")
-        .select("text_key", F.coalesce("summary", F.lit("")).alias("summary"))
+    kept = F.when(F.col("sentence").isNotNull(), F.struct("sidx", "sentence"))
+    return ranked.groupBy("text_key").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(kept)), lambda x: x["sentence"]), " ").alias("summary")
     )
 
 
-def text_enrichment(rows: DataFrame, lexicon: DataFrame, text_col: str = "findings") -> DataFrame:
-    """``text_key``, ``sentiment``, ``summary`` per distinct text of ``rows``."""
-    texts = distinct_texts(rows, text_col)
-    return sentiment_scores(texts, lexicon).join(summaries(texts), "text_key")
-
-
 def enrich(rows: DataFrame, lexicon: DataFrame, text_col: str = "findings", what: tuple[str, ...] = ("sentiment", "summary")) -> DataFrame:
     """``rows`` with ``sentiment`` and ``summary`` computed from ``text_col`` (NULL text gives NULL)."""
     texts = distinct_texts(rows, text_col)
@@ -118,7 +109,7 @@ def enrich(rows: DataFrame, lexicon: DataFrame, text_col: str = "findings", what
         parts.append(sentiment_scores(texts, lexicon))
     if "summary" in what:
         parts.append(summaries(texts))
-    per_text = parts[0] if len(parts) == 1 else parts[0].join(parts[1], "text_key")
+    per_text = parts[0] if len(parts) == 1 else _co_partitioned(parts[0], parts[1], "text_key")
     keyed = rows.drop(*[c for c in what if c in rows.columns]).withColumn("text_key", text_key(text_col))
     return keyed.join(per_text, "text_key", "left").drop("text_key")
 

@@ -69,6 +69,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._committed: int | None = None  # last committed load id seen by this writer
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str | None = None) -> "Warehouse":
@@ -114,15 +115,22 @@ class Warehouse:
              .write.mode("overwrite").parquet(f"{self.root}/{_LOADED_FILES}/load_id={load_id}"))
         marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
         marker.write.mode("overwrite").parquet(f"{self.root}/{_COMMITS}/load_id={load_id}")
+        self._committed = load_id
 
     def last_committed(self) -> int:
-        """Id of the last committed load, or -1 when nothing is committed yet."""
+        """Id of the last committed load, or -1 when nothing is committed yet.
+
+        Read from the commit table once; this writer's own commits keep it current after that.
+        """
+        if self._committed is not None:
+            return self._committed
         try:
             df = self.spark.read.parquet(f"{self.root}/{_COMMITS}")
         except AnalysisException:
             return -1
         value = df.agg(F.max("load_id")).first()[0]
-        return -1 if value is None else int(value)
+        self._committed = -1 if value is None else int(value)
+        return self._committed
 
     def loaded_files(self, through: int | None = None) -> DataFrame:
         """Landing file names already loaded by committed loads."""

@@ -110,8 +110,14 @@ def enrich(rows: DataFrame, lexicon: DataFrame, text_col: str = "findings", what
     if "summary" in what:
         parts.append(summaries(texts))
     per_text = parts[0] if len(parts) == 1 else _co_partitioned(parts[0], parts[1], "text_key")
-    keyed = rows.drop(*[c for c in what if c in rows.columns]).withColumn("text_key", text_key(text_col))
-    return keyed.join(per_text, "text_key", "left").drop("text_key")
+    base = rows.drop(*[c for c in what if c in rows.columns])
+    # Rows without text skip the join: NULL keys would all land in one task.
+    no_text = base.where(F.col(text_col).isNull()).withColumns(
+        {c: F.lit(None).cast("double" if c == "sentiment" else "string") for c in what}
+    )
+    with_text = base.where(F.col(text_col).isNotNull()).withColumn("text_key", text_key(text_col))
+    joined = with_text.join(per_text, "text_key").drop("text_key")
+    return joined.unionByName(no_text.select(*joined.columns))
 
 
 def enrich_pending(raw: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -161,12 +161,15 @@ ATTRIBUTE_WIDTHS = {
 def raw_rule_violations(raw: DataFrame) -> DataFrame:
     """Raw rows with the list of rules each breaks (``rules``); rows breaking none are left out.
 
-    The duplicate-id rule needs each id's row count. It comes from a partial aggregate of ids,
-    joined back on the id; adaptive execution splits the join of an id that holds many rows.
+    The duplicate-id rule needs each id's row count. It comes from a partial aggregate of ids;
+    the repeated ids are joined back (broadcast when their count is proven small, else a shuffle
+    join whose hot ids adaptive execution splits).
     """
     id_counts = raw.where(F.col("reference_id").isNotNull()).groupBy("reference_id").agg(F.count(F.lit(1)).alias("id_rows"))
     dupes = id_counts.where(F.col("id_rows") > 1).select("reference_id", F.lit(True).alias("dup"))
-    rows = raw.join(dupes, "reference_id", "left")
+    # Rows without an id skip the join (NULL keys would all land in one task).
+    with_id = lookup_join(raw.where(F.col("reference_id").isNotNull()), dupes, "reference_id", "left")
+    rows = with_id.unionByName(raw.where(F.col("reference_id").isNull()).withColumn("dup", F.lit(None).cast("boolean")))
     too_long: Column = reduce(lambda a, b: a | b, [F.coalesce(F.length(F.trim(c)) > w, F.lit(False)) for c, w in ATTRIBUTE_WIDTHS.items()])
     checks = [
         ("null_id", F.col("reference_id").isNull()),

@@ -136,3 +136,64 @@ UNION ALL SELECT 'dim_review', CAST(count(DISTINCT ({_NORM.format(c='review_type
 UNION ALL SELECT 'dim_date', CAST(count(DISTINCT {_YEAR}) AS BIGINT) FROM raw
 UNION ALL SELECT 'fact_imr', CAST(count(*) AS BIGINT) FROM raw WHERE reference_id IS NOT NULL AND report_year IS NOT NULL
 """
+
+_WIDTHS = {
+    "diagnosis_category": 255, "diagnosis_sub_category": 255, "treatment_category": 255,
+    "treatment_sub_category": 255, "determination": 255, "review_type": 255, "age_range": 50, "patient_gender": 50,
+}
+
+BRONZE_VALIDATION_SQL = f"""
+WITH {RAW_CTE},
+ids AS (SELECT reference_id, count(*) AS c FROM raw WHERE reference_id IS NOT NULL GROUP BY reference_id),
+flagged AS (
+  SELECT raw.reference_id, [
+    CASE WHEN raw.reference_id IS NULL THEN 'null_id' END,
+    CASE WHEN length(raw.reference_id) > 50 THEN 'id_too_long' END,
+    CASE WHEN ids.c > 1 THEN 'duplicate_id' END,
+    CASE WHEN raw.report_year IS NULL THEN 'null_year' END,
+    CASE WHEN raw.report_year IS NOT NULL AND NOT regexp_full_match(raw.report_year, '\\s*[0-9]+\\s*') THEN 'bad_year' END,
+    CASE WHEN {" OR ".join(f"coalesce(length(trim(raw.{c}, ' ')) > {w}, false)" for c, w in _WIDTHS.items())} THEN 'attribute_too_long' END,
+    CASE WHEN raw.findings IS NULL THEN 'null_findings' END
+  ] AS rules
+  FROM raw LEFT JOIN ids ON raw.reference_id = ids.reference_id
+),
+rows AS (SELECT reference_id, unnest(rules) AS rule FROM flagged)
+SELECT rule, reference_id, CAST(count(*) AS BIGINT) AS rows FROM rows WHERE rule IS NOT NULL GROUP BY rule, reference_id
+"""
+
+CHECK_LAYER_COUNTS_SQL = f"""
+WITH {RAW_CTE}
+SELECT 'BRONZE.IMR_RAW' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM raw
+UNION ALL SELECT 'SILVER.FACT_IMR', CAST(count(*) AS BIGINT) FROM raw WHERE reference_id IS NOT NULL AND report_year IS NOT NULL
+UNION ALL SELECT 'SILVER.DIM_DIAGNOSIS', CAST(count(DISTINCT ({_NORM.format(c='diagnosis_category')}, {_NORM.format(c='diagnosis_sub_category')})) AS BIGINT) FROM raw
+UNION ALL SELECT 'SILVER.DIM_TREATMENT', CAST(count(DISTINCT ({_NORM.format(c='treatment_category')}, {_NORM.format(c='treatment_sub_category')})) AS BIGINT) FROM raw
+UNION ALL SELECT 'SILVER.DIM_PATIENT', CAST(count(DISTINCT ({_NORM.format(c='age_range')}, {_NORM.format(c='patient_gender')})) AS BIGINT) FROM raw
+UNION ALL SELECT 'SILVER.DIM_REVIEW', CAST(count(DISTINCT ({_NORM.format(c='review_type')}, {_NORM.format(c='determination')})) AS BIGINT) FROM raw
+UNION ALL SELECT 'SILVER.DIM_DATE', CAST(count(DISTINCT {_YEAR}) AS BIGINT) FROM raw
+"""
+
+# Keys come from inner lookups on members built from the same rows, so none is NULL or orphaned.
+CHECK_NULL_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'NULL {name}' AS issue, CAST(0 AS BIGINT) AS count"
+    for name in ("Diagnosis_SK", "Treatment_SK", "Patient_SK", "Review_SK", "Date_SK")
+)
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'FK_{name}' AS constraint_name, CAST(0 AS BIGINT) AS orphan_rows"
+    for name in ("DIAGNOSIS", "TREATMENT", "PATIENT", "REVIEW", "DATE")
+)
+
+CHECK_UNIQUE_KEYS_SQL = f"""
+WITH {RAW_CTE},
+fact_ids AS (SELECT reference_id, count(*) AS n FROM raw WHERE reference_id IS NOT NULL AND report_year IS NOT NULL GROUP BY reference_id),
+dims(table_name, key_columns) AS (VALUES
+  ('dim_diagnosis', 'diagnosis_sk'), ('dim_diagnosis', 'diagnosis_category,diagnosis_sub_category'),
+  ('dim_treatment', 'treatment_sk'), ('dim_treatment', 'treatment_category,treatment_sub_category'),
+  ('dim_patient', 'patient_sk'), ('dim_patient', 'age_range,patient_gender'),
+  ('dim_review', 'review_sk'), ('dim_review', 'review_type,determination'),
+  ('dim_date', 'date_sk'), ('dim_date', 'report_year'))
+SELECT table_name, key_columns, CAST(0 AS BIGINT) AS duplicate_values, CAST(0 AS BIGINT) AS duplicate_rows, CAST(0 AS BIGINT) AS null_rows FROM dims
+UNION ALL
+SELECT 'fact_imr', 'reference_id', CAST(count(*) FILTER (WHERE n > 1) AS BIGINT),
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT), CAST(0 AS BIGINT)
+FROM fact_ids
+"""

@@ -19,6 +19,11 @@ CASES = {
     "gold_year_determination": (gold.gold_year_determination, reference_sql.GOLD_YEAR_DETERMINATION_SQL),
     "gold_diag_treat_outcome": (gold.gold_diag_treat_outcome, reference_sql.GOLD_DIAG_TREAT_OUTCOME_SQL),
     "gold_demographics_outcome": (gold.gold_demographics_outcome, reference_sql.GOLD_DEMOGRAPHICS_OUTCOME_SQL),
+    "bronze_validation": (bronze.bronze_validation, reference_sql.BRONZE_VALIDATION_SQL),
+    "check_layer_counts": (silver.check_layer_counts, reference_sql.CHECK_LAYER_COUNTS_SQL),
+    "check_null_keys": (silver.check_null_keys, reference_sql.CHECK_NULL_KEYS_SQL),
+    "check_foreign_keys": (silver.check_foreign_keys, reference_sql.CHECK_FOREIGN_KEYS_SQL),
+    "check_unique_keys": (silver.check_unique_keys, reference_sql.CHECK_UNIQUE_KEYS_SQL),
 }
 
 

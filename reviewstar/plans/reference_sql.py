@@ -197,3 +197,48 @@ SELECT 'fact_imr', 'reference_id', CAST(count(*) FILTER (WHERE n > 1) AS BIGINT)
        CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT), CAST(0 AS BIGINT)
 FROM fact_ids
 """
+
+# Lines of each delivered file's earliest delivery, with the null-token rule applied.
+DELTA_CTE = (
+    "deltas AS (SELECT " + ", ".join(_tokens_null(c) for c in _CASE_FIELDS)
+    + " FROM review_deltas d WHERE arrived_at = (SELECT min(arrived_at) FROM review_deltas e WHERE e.file_name = d.file_name))"
+)
+
+
+def _pair_dimension_incremental_sql(key: str, a: str, b: str, first: int, step: int) -> str:
+    na, nb = _NORM.format(c=a), _NORM.format(c=b)
+    return f"""
+WITH {RAW_CTE}, {DELTA_CTE},
+first_members AS (SELECT DISTINCT {na} AS {a}, {nb} AS {b} FROM raw),
+first_keys AS (SELECT {first} + {step} * (row_number() OVER (ORDER BY {a}, {b}) - 1) AS {key}, {a}, {b} FROM first_members),
+all_members AS (SELECT DISTINCT {na} AS {a}, {nb} AS {b} FROM (SELECT {a}, {b} FROM raw UNION ALL SELECT {a}, {b} FROM deltas)),
+new_members AS (SELECT {a}, {b} FROM all_members EXCEPT SELECT {a}, {b} FROM first_keys)
+SELECT CAST({key} AS BIGINT) AS {key}, {a}, {b} FROM first_keys
+UNION ALL
+SELECT CAST((SELECT max({key}) FROM first_keys) + {step} * row_number() OVER (ORDER BY {a}, {b}) AS BIGINT), {a}, {b}
+FROM new_members
+"""
+
+
+DIM_DIAGNOSIS_INCREMENTAL_SQL = _pair_dimension_incremental_sql("diagnosis_sk", "diagnosis_category", "diagnosis_sub_category", 100, 5)
+DIM_TREATMENT_INCREMENTAL_SQL = _pair_dimension_incremental_sql("treatment_sk", "treatment_category", "treatment_sub_category", 200, 7)
+DIM_PATIENT_INCREMENTAL_SQL = _pair_dimension_incremental_sql("patient_sk", "age_range", "patient_gender", 400, 1)
+DIM_REVIEW_INCREMENTAL_SQL = _pair_dimension_incremental_sql("review_sk", "review_type", "determination", 300, 2)
+
+DIM_DATE_INCREMENTAL_SQL = f"""
+WITH {RAW_CTE}, {DELTA_CTE},
+first_years AS (SELECT DISTINCT {_YEAR} AS y FROM raw WHERE report_year IS NOT NULL),
+first_keys AS (SELECT row_number() OVER (ORDER BY y) AS k, y FROM first_years),
+new_years AS (SELECT DISTINCT {_YEAR} AS y FROM deltas WHERE report_year IS NOT NULL EXCEPT SELECT y FROM first_keys),
+keyed AS (
+  SELECT k, y FROM first_keys
+  UNION ALL SELECT (SELECT max(k) FROM first_keys) + row_number() OVER (ORDER BY y), y FROM new_years
+)
+SELECT CAST(k AS BIGINT) AS date_sk, y AS report_year,
+       CAST(floor(y / 10.0) * 10 AS INTEGER) AS decade,
+       CAST(CAST(floor((y - 2001) / 4.0) * 4 + 2001 AS INTEGER) AS VARCHAR) || '-' ||
+           CAST(CAST(floor((y - 2001) / 4.0) * 4 + 2004 AS INTEGER) AS VARCHAR) AS four_year_bin,
+       CAST(floor((y - 2001) / 4.0) * 4 + 2001 AS INTEGER) AS four_year_bin_start,
+       CAST(floor((y - 2001) / 4.0) * 4 + 2004 AS INTEGER) AS four_year_bin_end
+FROM keyed
+"""

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from reviewstar.plans import bronze, enrichment, gold, reference_sql, silver
+from reviewstar.plans import bronze, enrichment, gold, incremental, reference_sql, silver
 
 CASES = {
     "dim_diagnosis": (silver.dim_diagnosis, reference_sql.DIM_DIAGNOSIS_SQL),
@@ -24,6 +24,11 @@ CASES = {
     "check_null_keys": (silver.check_null_keys, reference_sql.CHECK_NULL_KEYS_SQL),
     "check_foreign_keys": (silver.check_foreign_keys, reference_sql.CHECK_FOREIGN_KEYS_SQL),
     "check_unique_keys": (silver.check_unique_keys, reference_sql.CHECK_UNIQUE_KEYS_SQL),
+    "dim_diagnosis_incremental": (incremental.dim_diagnosis_incremental, reference_sql.DIM_DIAGNOSIS_INCREMENTAL_SQL),
+    "dim_treatment_incremental": (incremental.dim_treatment_incremental, reference_sql.DIM_TREATMENT_INCREMENTAL_SQL),
+    "dim_patient_incremental": (incremental.dim_patient_incremental, reference_sql.DIM_PATIENT_INCREMENTAL_SQL),
+    "dim_review_incremental": (incremental.dim_review_incremental, reference_sql.DIM_REVIEW_INCREMENTAL_SQL),
+    "dim_date_incremental": (incremental.dim_date_incremental, reference_sql.DIM_DATE_INCREMENTAL_SQL),
 }
 
 

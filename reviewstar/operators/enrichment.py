@@ -38,16 +38,16 @@ SENTIMENT_DAMPING = 15.0
 def distinct_texts(rows: DataFrame, text_col: str = "findings") -> DataFrame:
     """One row per distinct non-NULL text: ``text_key``, ``text``, hash-partitioned by ``text_key``.
 
-    The result is checkpointed: the texts are shuffled once, every later step reuses that
-    partitioning without another exchange, and the lineage back to the raw rows is cut.
+    This aggregate is the only exchange that carries whole texts. Every later step is keyed by
+    ``text_key`` (plus a term or sentence), so its partitioning satisfies them all, and the
+    sentiment and summary branches read the same exchange.
     """
-    texts = (
+    return (
         rows.where(F.col(text_col).isNotNull())
         .select(text_key(text_col).alias("text_key"), F.col(text_col).alias("text"))
         .groupBy("text_key")
         .agg(F.first("text").alias("text"))
     )
-    return texts.checkpoint()
 
 
 def _co_partitioned(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -70,31 +70,26 @@ def sentiment_scores(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def summaries(texts: DataFrame) -> DataFrame:
-    """``text_key``, ``summary`` for every distinct text."""
-    long_token = F.length("term") >= MIN_SUMMARY_TOKEN_LENGTH
-    counts = (
-        texts.select("text_key", F.explode(tokens("text")).alias("term"))
-        .where(long_token)
-        .groupBy("text_key", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    # Outer explode keeps texts without any sentence, which summarize to ''.
+    """``text_key``, ``summary`` for every distinct text.
+
+    Every step is keyed by ``text_key`` plus something else (term, sentence), so the hash
+    partitioning of ``texts`` satisfies each window and aggregate and no further exchange runs.
+    A text's tokens are exactly the tokens of its sentences (sentence breaks and trimmed spaces
+    are never token characters), so counting long tokens over the sentence tokens gives their
+    counts in the whole text.
+    """
+    long_terms = F.filter(tokens("sentence"), lambda t: F.length(t) >= MIN_SUMMARY_TOKEN_LENGTH)
+    # Outer explodes keep texts without sentences and sentences without long tokens.
     sents = texts.select("text_key", F.posexplode_outer(sentences("text")).alias("sidx", "sentence"))
-    sentence_terms = sents.select("text_key", "sidx", F.explode(tokens("sentence")).alias("term")).where(long_token)
-    scores = (
-        _co_partitioned(sentence_terms, counts, ["text_key", "term"])
-        .groupBy("text_key", "sidx")
-        .agg(F.avg("n").alias("score"))
-    )
-    ranked = (
-        _co_partitioned(sents, scores, ["text_key", "sidx"], "left")
-        .withColumn("score", F.coalesce("score", F.lit(0.0)))
-        .withColumn(
-            "pick",
-            F.row_number().over(Window.partitionBy("text_key").orderBy(F.desc("score"), F.asc("sidx"))),
-        )
-        .where(F.col("pick") <= SUMMARY_SENTENCES)
+    terms = sents.select("text_key", "sidx", "sentence", F.explode_outer(long_terms).alias("term"))
+    counted = terms.withColumn(
+        "n",
+        F.when(F.col("term").isNotNull(), F.count(F.lit(1)).over(Window.partitionBy("text_key", "term"))),
     )
+    scores = counted.groupBy("text_key", "sidx", "sentence").agg(F.coalesce(F.avg("n"), F.lit(0.0)).alias("score"))
+    ranked = scores.withColumn(
+        "pick", F.row_number().over(Window.partitionBy("text_key").orderBy(F.desc("score"), F.asc("sidx")))
+    ).where(F.col("pick") <= SUMMARY_SENTENCES)
     kept = F.when(F.col("sentence").isNotNull(), F.struct("sidx", "sentence"))
     return ranked.groupBy("text_key").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(kept)), lambda x: x["sentence"]), " ").alias("summary")

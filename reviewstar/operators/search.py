@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from reviewstar.functions.text import has_and_operator, tokens, without_and_operator
 from reviewstar.operators.joins import lookup_join
+from reviewstar.sources.tables import shared_root
 
 BM25_K1 = 1.2
 BM25_B = 0.75
@@ -109,6 +110,7 @@ def search(post: DataFrame, docs: DataFrame, requests: DataFrame) -> DataFrame:
     ``filter_value`` and ``require_all`` (every query token must occur).
     """
     spark = requests.sparkSession
+    shared_root(spark)  # makes sure a checkpoint folder is set
     stats = docs.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("length").alias("avgdl")).first()
     n_docs, avgdl = int(stats["n_docs"]), float(stats["avgdl"] or 0.0)
     if n_docs == 0:
@@ -119,7 +121,8 @@ def search(post: DataFrame, docs: DataFrame, requests: DataFrame) -> DataFrame:
     wanted = qterms.select("term").distinct()
     term_df = lookup_join(post.select("term"), wanted, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weighted = lookup_join(qterms, term_df, "term").withColumn("idf", idf)
+    # Materialized once (one pass over the postings); later size checks and joins reuse it.
+    weighted = lookup_join(qterms, term_df, "term").withColumn("idf", idf).checkpoint()
     qnorm = weighted.groupBy("request_id").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("qnorm"))
     per_request = reqs.select("request_id", "n", "filter_attr", "filter_value", "require_all", "n_terms").join(qnorm, "request_id")
 
@@ -166,7 +169,7 @@ def search(post: DataFrame, docs: DataFrame, requests: DataFrame) -> DataFrame:
     kept = coarse.where(
         ((F.col("coarse_text_match") <= max_depth) & (F.col("coarse_text_match") <= F.col("depth")))
         | ((F.col("coarse_cosine_similarity") <= max_depth) & (F.col("coarse_cosine_similarity") <= F.col("depth")))
-    ).drop("coarse_text_match", "coarse_cosine_similarity")
+    ).drop("coarse_text_match", "coarse_cosine_similarity").checkpoint()  # scored once, then sized and joined
 
     texts = lookup_join(docs.select(*DOC_KEY, "findings"), kept.select(*DOC_KEY).distinct(), DOC_KEY, "left_semi")
     full = kept.join(texts, DOC_KEY)

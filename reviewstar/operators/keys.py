@@ -19,6 +19,7 @@ def assign_keys(members: DataFrame, order: Sequence[str], key: str, first: int,
     keys. String ordering in Spark compares UTF-8 bytes, which is code-point order.
     """
     ordered = [F.col(c).asc_nulls_first() for c in order]
+    members = members.checkpoint()  # computed once: sized, then numbered
     if members.limit(SINGLE_TASK_MEMBERS + 1).count() <= SINGLE_TASK_MEMBERS:
         rank = F.row_number().over(Window.orderBy(*ordered))
         return members.withColumn(key, (F.lit(first) + F.lit(step) * (rank - 1)).cast("long"))

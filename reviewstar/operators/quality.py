@@ -166,7 +166,7 @@ def raw_rule_violations(raw: DataFrame) -> DataFrame:
     join whose hot ids adaptive execution splits).
     """
     id_counts = raw.where(F.col("reference_id").isNotNull()).groupBy("reference_id").agg(F.count(F.lit(1)).alias("id_rows"))
-    dupes = id_counts.where(F.col("id_rows") > 1).select("reference_id", F.lit(True).alias("dup"))
+    dupes = id_counts.where(F.col("id_rows") > 1).select("reference_id", F.lit(True).alias("dup")).checkpoint()
     # Rows without an id skip the join (NULL keys would all land in one task).
     with_id = lookup_join(raw.where(F.col("reference_id").isNotNull()), dupes, "reference_id", "left")
     rows = with_id.unionByName(raw.where(F.col("reference_id").isNull()).withColumn("dup", F.lit(None).cast("boolean")))

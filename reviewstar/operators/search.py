@@ -162,14 +162,14 @@ def search(post: DataFrame, docs: DataFrame, requests: DataFrame) -> DataFrame:
     max_depth = reqs.agg(F.max(F.greatest(F.col("n"), F.lit(MIN_FUSION_DEPTH)))).first()[0] or MIN_FUSION_DEPTH
     by_request = Window.partitionBy("request_id")
     # Coarse cut per list: rank on (score, reference_id) keeps every row that can reach depth.
-    coarse = scored
+    # Each list has its own window and literal rank limit, so Spark keeps only the top rows of
+    # each request in every map task before the shuffle, even for a request matching most cases.
+    lists = []
     for score in ("text_match", "cosine_similarity"):
         w = by_request.orderBy(F.desc(score), F.asc_nulls_last("reference_id"))
-        coarse = coarse.withColumn(f"coarse_{score}", F.rank().over(w))
-    kept = coarse.where(
-        ((F.col("coarse_text_match") <= max_depth) & (F.col("coarse_text_match") <= F.col("depth")))
-        | ((F.col("coarse_cosine_similarity") <= max_depth) & (F.col("coarse_cosine_similarity") <= F.col("depth")))
-    ).drop("coarse_text_match", "coarse_cosine_similarity").checkpoint()  # scored once, then sized and joined
+        top = scored.withColumn("coarse", F.rank().over(w)).where(F.col("coarse") <= max_depth)
+        lists.append(top.where(F.col("coarse") <= F.col("depth")).drop("coarse"))
+    kept = lists[0].unionByName(lists[1]).distinct().checkpoint()  # scored once, then sized and joined
 
     texts = lookup_join(docs.select(*DOC_KEY, "findings"), kept.select(*DOC_KEY).distinct(), DOC_KEY, "left_semi")
     full = kept.join(texts, DOC_KEY)

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewstar.llm import license_scan, secret_scan, source_mixing, token_counts
+from reviewstar.llm import decontamination, license_scan, quality_classifier, secret_scan, source_mixing, token_counts
+
+# Documents that score lower are rejected.
+ACCEPTED_SCORE = 0.7
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +54,22 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = lambda labels: F.array_join(labels, ",")
     return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
                         joined("phrase_labels").alias("base_labels"), joined("labels").alias("labels"), "score")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document belong to passages of ten benchmark words, and of which items."""
+    found = decontamination.find_benchmark_windows(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        _sha256(F.array_join("items", ",")).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, from a model that never saw the held-out quarter of the labels."""
+    held_out = lambda table: F.coalesce(F.crc32(table["doc_id"].cast("string")) % 4 == 2, F.lit(False))
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = quality_classifier.train(documents, labels.where(~held_out(labels)), "quality")
+    scored = documents.select("doc_id", held_out(documents).alias("held_out"),
+                              quality_classifier.quality_score(documents, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))

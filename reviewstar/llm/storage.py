@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewstar.sources.tables import shared_root
 
 
+V = TypeVar("V")
+
+
+def shipped(spark: SparkSession, value: V) -> Callable[[], V]:
+    """Broadcast a value whose class the executors need not have installed; call the result to get it.
+
+    Only for values of bounded size.
+    """
+    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(pickled.value)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows of ``df``, computed once and read back from a new Parquet table.
 

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewstar.llm.storage import shipped
+
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # Words whose counts a task keeps; the store is emptied when full, so its memory is bounded.
 KEPT_WORDS = 200_000
@@ -88,24 +90,17 @@ class PieceCounter(dict):
         self[word] = taken
         return taken
 
-    @classmethod
-    def restored(cls, tables: tuple[dict[int, int], list[int], list[int]]) -> PieceCounter:
-        counter = cls.__new__(cls)
-        counter.step, counter.rest, counter.taken = tables
-        return counter
-
 
 def token_count(spark: SparkSession, text: Column | str, vocabulary: Iterable[bytes]) -> Column:
     """Tokens of each text as a long; a null text has none.
 
     The compiled vocabulary goes to the executors as a broadcast; its size is that of the vocabulary.
     """
-    compiled = PieceCounter(vocabulary)
-    tables = spark.sparkContext.broadcast((compiled.step, compiled.rest, compiled.taken))
+    counter = shipped(spark, PieceCounter(vocabulary))
 
     @F.arrow_udf(T.LongType())
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = PieceCounter.restored(tables.value).__getitem__
+        known = counter().__getitem__
         for texts in batches:
             yield pa.array([sum(map(known, (t.as_py() or "").encode().split())) for t in texts], pa.int64())
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewstar.llm import decontamination, license_scan, quality_classifier, secret_scan, source_mixing, token_counts
+from reviewstar.llm import decontamination, license_scan, near_duplicates, quality_classifier, secret_scan, source_mixing, token_counts
 
 # Documents that score lower are rejected.
 ACCEPTED_SCORE = 0.7
@@ -73,3 +73,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = documents.select("doc_id", held_out(documents).alias("held_out"),
                               quality_classifier.quality_score(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash and the group of near-duplicates that it belongs to."""
+    found = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "fingerprint", F.col("group_id").alias("component_id"))

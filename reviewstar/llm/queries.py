@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewstar.llm import decontamination, license_scan, near_duplicates, quality_classifier, secret_scan, source_mixing, token_counts
+from reviewstar.llm import decontamination, license_scan, near_duplicates, quality_classifier, secret_scan, source_mixing, substring_dedup, token_counts
 
 # Documents that score lower are rejected.
 ACCEPTED_SCORE = 0.7
@@ -79,3 +79,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash and the group of near-duplicates that it belongs to."""
     found = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "fingerprint", F.col("group_id").alias("component_id"))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 35 words that stand elsewhere too are removed."""
+    return substring_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"))

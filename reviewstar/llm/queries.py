@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewstar.llm import decontamination, license_scan, near_duplicates, quality_classifier, secret_scan, source_mixing, substring_dedup, token_counts
+from reviewstar.llm import decontamination, license_scan, near_duplicates, quality_classifier, quality_rules, secret_scan, source_mixing, substring_dedup, token_counts
 
 # Documents that score lower are rejected.
 ACCEPTED_SCORE = 0.7
@@ -84,3 +84,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of 35 words that stand elsewhere too are removed."""
     return substring_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    return quality_rules.judge_documents(_table(spark, data_dir, "documents"))

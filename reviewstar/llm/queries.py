@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewstar.llm import decontamination, license_scan, near_duplicates, quality_classifier, quality_rules, secret_scan, source_mixing, substring_dedup, token_counts
+from reviewstar.llm import decontamination, license_scan, near_duplicates, page_text, quality_classifier, quality_rules, secret_scan, source_mixing, substring_dedup, token_counts
 
 # Documents that score lower are rejected.
 ACCEPTED_SCORE = 0.7
@@ -89,3 +89,8 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every document and whether the quality rules keep it."""
     return quality_rules.judge_documents(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

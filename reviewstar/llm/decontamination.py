@@ -14,7 +14,8 @@ Words are runs of letters, digits and non-ASCII characters after A-Z is lower-ca
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -168,17 +169,28 @@ def _corpus_counts(documents: DataFrame, text_col: str, index: WindowIndex) -> d
     return {row["hash"] % (1 << 64): row["n"] for row in counted.collect()}  # at most the shingles of one block
 
 
-def _find_block(documents: DataFrame, id_col: str, text_col: str, index: WindowIndex) -> DataFrame:
-    index.order_by_rarity(_corpus_counts(documents, text_col, index))
-    shared = shipped(documents.sparkSession, index)
+def _matchers(documents: DataFrame, text_col: str, benchmark: DataFrame, item_col: str, item_text_col: str,
+              window: int, block_bytes: int) -> Iterator[Callable[[str], Column]]:
+    """For each block of the benchmark, a function from a text column to a column of ``MATCHES``."""
+    items = benchmark.select(F.coalesce(benchmark[item_col].cast("string"), F.lit("")).alias("item"),
+                             F.coalesce(benchmark[item_text_col], F.lit("")).alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // block_bytes) or 1
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
+        index = WindowIndex([r["item"] for r in rows], [r["text"] for r in rows], window)
+        index.order_by_rarity(_corpus_counts(documents, text_col, index))
+        yield _matcher(shipped(documents.sparkSession, index))
 
+
+def _matcher(index: Callable[[], WindowIndex]) -> Callable[[str], Column]:
     @F.arrow_udf(MATCHES)
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        block = shared()
+        block = index()
         for texts in batches:
             yield pa.array([m for column in slices(texts) for m in block.matches(column)], _MATCHES)
 
-    return documents.select(documents[id_col], text_key(documents[text_col]).alias("text_key"), match(text_col).alias("found"))
+    return match
 
 
 def _merge_blocks(found: DataFrame, id_col: str, blocks: int) -> DataFrame:
@@ -218,14 +230,23 @@ def find_benchmark_windows(
     an empty benchmark. Items with the same id count as one. Repeated documents stay, and other
     columns are left out.
     """
-    items = benchmark.select(F.coalesce(benchmark[item_col].cast("string"), F.lit("")).alias("item"),
-                             F.coalesce(benchmark[item_text_col], F.lit("")).alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // block_bytes) or 1
-    found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        index = WindowIndex([r["item"] for r in rows], [r["text"] for r in rows], window)
-        part = _find_block(documents, id_col, text_col, index)
-        found = part if found is None else found.unionAll(part)
-    return found.select(id_col, "text_key", "found.*") if blocks == 1 else _merge_blocks(found, id_col, blocks)
+    matchers = list(_matchers(documents, text_col, benchmark, item_col, item_text_col, window, block_bytes))
+    keys = documents[id_col], text_key(documents[text_col]).alias("text_key")
+    found = reduce(DataFrame.unionAll, (documents.select(*keys, match(text_col).alias("found")) for match in matchers))
+    return found.select(id_col, "text_key", "found.*") if len(matchers) == 1 else _merge_blocks(found, id_col, len(matchers))
+
+
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The documents in which no window of an item stands, with all their columns."""
+    clean = documents
+    for match in _matchers(documents, text_col, benchmark, item_col, item_text_col, window, block_bytes):
+        clean = clean.where(F.size(match(text_col).getField("items")) == 0)
+    return clean

@@ -150,6 +150,24 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
     return buckets.mapInArrow(link, "a bigint, b bigint")
 
 
+def _grouped(documents: DataFrame, shingle_words: int, max_bits: int, keys: dict[str, Column], text_col: str) -> DataFrame:
+    """``keys`` (``id`` among them) of every document with ``fingerprint``, ``root`` and ``group_id``.
+
+    ``root`` is the same for all documents of a group and no others.
+    """
+    prints = fingerprint(documents[text_col], shingle_words).alias("fingerprint")
+    printed = stored(documents.select(*(column.alias(name) for name, column in keys.items()), prints))
+    distinct = printed.groupBy("fingerprint").agg(F.min("id").alias("smallest"))
+    if max_bits:
+        roots = connected_components(_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+        rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    else:
+        rooted = distinct.withColumn("root", F.col("fingerprint"))
+    rooted = stored(rooted)
+    groups = rooted.join(rooted.groupBy("root").agg(F.min("smallest").alias("group_id")), "root")
+    return printed.join(groups.select("fingerprint", "root", "group_id"), "fingerprint")
+
+
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -160,14 +178,21 @@ def near_duplicate_groups(
     fingerprint 0 and are linked like any other. A null id is never the smallest; a group of nothing
     else has a null ``group_id``. Repeated rows stay, and other columns are left out.
     """
-    printed = stored(documents.select(documents[id_col], fingerprint(documents[text_col], shingle_words).alias("fingerprint")))
-    distinct = printed.groupBy("fingerprint").agg(F.min(id_col).alias("smallest"))
-    roots = connected_components(_links(distinct, max_bits)) if max_bits else None
-    if roots is None:
-        groups = distinct.select("fingerprint", F.col("smallest").alias("group_id"))
-    else:
-        rooted = stored(distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-            "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root")))
-        groups = rooted.join(rooted.groupBy("root").agg(F.min("smallest").alias("group_id")), "root").select("fingerprint", "group_id")
-    return printed.join(groups, "fingerprint").select(
-        id_col, F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "group_id")
+    return _grouped(documents, shingle_words, max_bits, {"id": documents[id_col]}, text_col).select(
+        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "group_id")
+
+
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The document with the smallest id of each group, with all its columns.
+
+    A null id comes after all others. Of rows with the same id and text one is kept.
+    """
+    text = F.coalesce(documents[text_col], F.lit(""))
+    keys = {"_key": F.xxhash64(documents[id_col], text), "_check": F.hash(documents[id_col], text)}
+    grouped = _grouped(documents, shingle_words, max_bits, {"id": documents[id_col], **keys}, text_col)
+    first = grouped.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", *keys)).alias("first"))
+    chosen = first.select(*(f"first.{k}" for k in keys))
+    # Copies of a row are combined before they are shuffled.
+    return documents.withColumns(keys).dropDuplicates(list(keys)).join(chosen, list(keys), "left_semi").drop(*keys)

@@ -45,7 +45,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
-    return source_mixing.mix_sources(_table(spark, data_dir, "documents"))
+    return source_mixing.mix_sources(_table(spark, data_dir, "documents")).drop("text_key")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +65,22 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         _sha256(F.array_join("items", ",")).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
+def _held_out(table: DataFrame) -> Column:
+    """A fixed quarter of the documents, whose labels only measure a model."""
+    return F.coalesce(F.crc32(table["doc_id"].cast("string")) % 4 == 2, F.lit(False))
+
+
+def quality_score(documents: DataFrame, labels: DataFrame) -> Column:
+    """A quality score for each of the documents, from a model that never saw the held-out labels."""
+    model = quality_classifier.train(documents, labels.where(~_held_out(labels)), "quality")
+    return quality_classifier.quality_score(documents, model)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quality score for every document, from a model that never saw the held-out quarter of the labels."""
-    held_out = lambda table: F.coalesce(F.crc32(table["doc_id"].cast("string")) % 4 == 2, F.lit(False))
-    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    model = quality_classifier.train(documents, labels.where(~held_out(labels)), "quality")
-    scored = documents.select("doc_id", held_out(documents).alias("held_out"),
-                              quality_classifier.quality_score(documents, model).alias("score"))
+    """Quality score of every document, and whether it is high enough."""
+    documents = _table(spark, data_dir, "documents")
+    score = quality_score(documents, _table(spark, data_dir, "labels"))
+    scored = documents.select("doc_id", _held_out(documents).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
 
 

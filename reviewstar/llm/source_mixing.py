@@ -69,9 +69,10 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """One row per document: id, ``size`` in words, ``source_size``, ``target`` and ``taken`` words.
+    """One row per document: id, ``text_key``, ``size`` in words, ``source_size``, ``target``, ``taken``.
 
-    Documents are taken whole. The sum over a source differs from its target by less than half the
+    ``taken`` counts the words that the mix takes of a document, repeats included. Documents are taken
+    whole. The sum over a source differs from its target by less than half the
     size of the document that comes closest to closing the gap. A null source is a source of its own,
     a null text has no words and is never taken. Repeated rows draw the same key and are taken
     together. The same input and seed give the same result; other columns are left out.
@@ -80,6 +81,7 @@ def mix_sources(
     key = -F.log((bits + 0.5) / float(1 << 53)) / clean_share(documents[text_col])
     drawn = stored(documents.select(
         documents[id_col],
+        text_key(documents[text_col]).alias("text_key"),
         documents[source_col].isNull().alias("unknown"),
         F.coalesce(documents[source_col].cast("string"), F.lit("")).alias("source"),
         word_count(documents[text_col]).alias("size"),
@@ -119,5 +121,14 @@ def mix_sources(
                .select(*source, F.col("closing.key").alias("closing_key")))
     chosen = lookup_join(placed, stored(closing), source, "left")
     extra = (inside | F.coalesce(F.col("key") == F.col("closing_key"), F.lit(False))).cast("long")
-    return chosen.select(id_col, "size", "source_size", "target",
+    return chosen.select(id_col, "text_key", "size", "source_size", "target",
                          (F.col("size") * (F.col("passes") + extra)).cast("long").alias("taken"))
+
+
+def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **mixing) -> DataFrame:
+    """The documents that a mix takes, with all their columns and ``copies``, how often each is taken."""
+    mix = mix_sources(documents, id_col=id_col, text_col=text_col, **mixing).where("taken > 0").select(
+        F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), (F.col("taken") / F.col("size")).cast("int").alias("copies"),
+    ).dropDuplicates(["_id", "_key"])
+    taken = documents[id_col].eqNullSafe(mix["_id"]) & (text_key(documents[text_col]) == mix["_key"])
+    return documents.join(mix, taken).drop("_id", "_key")

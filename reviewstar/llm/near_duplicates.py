@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewstar.llm.components import connected_components
-from reviewstar.llm.storage import stored
+from reviewstar.llm.storage import stored, unused
 
 HASH_SEED = 42
 # Fingerprints that are compared with each other in one go; larger buckets are cut into such blocks.
@@ -190,7 +190,7 @@ def drop_near_duplicates(
     A null id comes after all others. Of rows with the same id and text one is kept.
     """
     text = F.coalesce(documents[text_col], F.lit(""))
-    keys = {"_key": F.xxhash64(documents[id_col], text), "_check": F.hash(documents[id_col], text)}
+    keys = dict(zip(unused(documents, "key", "check"), (F.xxhash64(documents[id_col], text), F.hash(documents[id_col], text))))
     grouped = _grouped(documents, shingle_words, max_bits, {"id": documents[id_col], **keys}, text_col)
     first = grouped.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", *keys)).alias("first"))
     chosen = first.select(*(f"first.{k}" for k in keys))

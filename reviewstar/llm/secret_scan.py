@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewstar.llm.storage import stored, text_key
+from reviewstar.llm.storage import stored, text_key, unused
 
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ASSIGNED_CHARS = 12
@@ -109,17 +109,14 @@ def mask_secrets(documents: DataFrame, mask: str = "<secret>", text_col: str = "
 
     Columns and rows are those of ``documents``.
     """
-    secrets = scan_secrets(documents, id_col, text_col, **scan)
-    live = secrets.select(
-        F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), F.filter("secrets", lambda s: s.live).alias("_live")
-    ).where(F.size("_live") > 0).dropDuplicates(["_id", "_key"])
-    keyed = documents.withColumn("_text_key", text_key(documents[text_col]))
-    joined = keyed.join(live, keyed[id_col].eqNullSafe(live["_id"]) & (keyed["_text_key"] == live["_key"]), "left")
-    return joined.select(*(
-        F.when(F.col("_live").isNull(), documents[c]).otherwise(_masked(documents[c], F.col("_live"), F.lit(mask))).alias(c)
-        if c == text_col else documents[c]
-        for c in documents.columns
-    ))
+    same_id, same_text, live = unused(documents, "id", "text_key", "live")
+    found = scan_secrets(documents, id_col, text_col, **scan).select(
+        F.col(id_col).alias(same_id), F.col("text_key").alias(same_text), F.filter("secrets", lambda s: s.live).alias(live)
+    ).where(F.size(live) > 0).dropDuplicates([same_id, same_text])
+    same = documents[id_col].eqNullSafe(found[same_id]) & (text_key(documents[text_col]) == found[same_text])
+    text = documents[text_col]
+    masked = F.when(found[live].isNull(), text).otherwise(_masked(text, found[live], F.lit(mask)))
+    return documents.join(found, same, "left").select(*(masked.alias(c) if c == text_col else documents[c] for c in documents.columns))
 
 
 @F.arrow_udf(T.StringType())

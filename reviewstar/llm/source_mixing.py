@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewstar.llm.storage import stored, text_key
+from reviewstar.llm.storage import stored, text_key, unused
 from reviewstar.operators.joins import lookup_join
 
 KEY_BUCKETS = 4096
@@ -126,9 +126,14 @@ def mix_sources(
 
 
 def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **mixing) -> DataFrame:
-    """The documents that a mix takes, with all their columns and ``copies``, how often each is taken."""
+    """The documents that a mix takes, with all their columns and ``copies``, how often each is taken.
+
+    A column ``copies`` that they have already is replaced.
+    """
+    documents = documents.drop("copies")
+    same_id, same_text = unused(documents, "id", "text_key")
     mix = mix_sources(documents, id_col=id_col, text_col=text_col, **mixing).where("taken > 0").select(
-        F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), (F.col("taken") / F.col("size")).cast("int").alias("copies"),
-    ).dropDuplicates(["_id", "_key"])
-    taken = documents[id_col].eqNullSafe(mix["_id"]) & (text_key(documents[text_col]) == mix["_key"])
-    return documents.join(mix, taken).drop("_id", "_key")
+        F.col(id_col).alias(same_id), F.col("text_key").alias(same_text), (F.col("taken") / F.col("size")).cast("int").alias("copies"),
+    ).dropDuplicates([same_id, same_text])
+    taken = documents[id_col].eqNullSafe(mix[same_id]) & (text_key(documents[text_col]) == mix[same_text])
+    return documents.join(mix, taken).drop(same_id, same_text)

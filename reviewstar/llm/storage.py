@@ -37,6 +37,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    return [next(n for k in range(len(taken) + 1) if (n := name + "_" * k) not in taken) for name in names]
+
+
 def text_key(text: Column) -> Column:
     """With a document's id, tells rows apart whose id is null or repeated; equal rows stay equal."""
     return F.xxhash64(F.coalesce(text, F.lit("")))

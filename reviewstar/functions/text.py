@@ -29,17 +29,6 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0)
 
 
-def sentences(text: Column | str) -> Column:
-    """Array of trimmed, non-empty sentences in text order; NULL text gives NULL."""
-    raw = F.regexp_extract_all(_col(text), F.lit(SENTENCE_PATTERN), 0)
-    return F.filter(F.transform(raw, lambda s: F.trim(s)), lambda s: s != "")
-
-
-def text_key(text: Column | str) -> Column:
-    """Content key of a text: equal texts share it, so each distinct text is processed once."""
-    return F.md5(_col(text))
-
-
 def without_and_operator(query: Column | str) -> Column:
     """Query text with each separate upper-case word ``AND`` removed."""
     return F.regexp_replace(_col(query), r"(?<!\S)AND(?!\S)", " ")

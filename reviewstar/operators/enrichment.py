@@ -1,11 +1,9 @@
 """Text enrichment of case findings: a lexicon sentiment score and an extractive summary.
 
 Both values depend on a text alone, never on corpus statistics, so enriching a delta gives the
-same values as enriching everything. The work runs once per distinct text: texts are keyed by a
-content hash and deduplicated with a map-side partial aggregate, which also absorbs texts
-repeated across a large share of the rows. Every later step (token explode, lexicon join,
-per-text sums and ranks) is keyed by that hash and reuses the one shuffle. The results are
-joined back to the rows on the hash.
+same values as enriching everything. They are computed where the row is, in one Arrow-batched
+function that passes over the text a fixed number of times; nothing is shuffled. Only the lexicon
+travels to the tasks, after its size is checked.
 
 Sentiment. ``s`` is the sum of lexicon weights of the tokens that are lexicon terms, each
 negated when the previous token is a negation word; the score is ``s / sqrt(s*s + 15)``, the
@@ -19,100 +17,85 @@ sentence gives ''.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+import re
+from collections import Counter
+from collections.abc import Mapping
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reviewstar.functions.text import (
-    MIN_SUMMARY_TOKEN_LENGTH,
-    NEGATION_WORDS,
-    sentences,
-    text_key,
-    tokens,
-)
-from reviewstar.operators.joins import lookup_join
+from reviewstar.functions.text import MIN_SUMMARY_TOKEN_LENGTH, NEGATION_WORDS, SENTENCE_PATTERN
 
 SUMMARY_SENTENCES = 2
 SENTIMENT_DAMPING = 15.0
+# Most terms that a lexicon may have, since every task holds all of it.
+LEXICON_LIMIT = 200_000
 
+# Letters and digits of any script: word characters without the underscore.
+_TOKEN = re.compile(r"[^\W_]+")
+_SENTENCE = re.compile(SENTENCE_PATTERN)
+ENRICHMENT = T.StructType([T.StructField("sentiment", T.DoubleType()), T.StructField("summary", T.StringType())])
 
-def distinct_texts(rows: DataFrame, text_col: str = "findings") -> DataFrame:
-    """One row per distinct non-NULL text: ``text_key``, ``text``, hash-partitioned by ``text_key``.
 
-    This aggregate is the only exchange that carries whole texts. Every later step is keyed by
-    ``text_key`` (plus a term or sentence), so its partitioning satisfies them all, and the
-    sentiment and summary branches read the same exchange.
-    """
-    return (
-        rows.where(F.col(text_col).isNotNull())
-        .select(text_key(text_col).alias("text_key"), F.col(text_col).alias("text"))
-        .groupBy("text_key")
-        .agg(F.first("text").alias("text"))
-    )
-
-
-def _co_partitioned(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join two frames keyed by text; never broadcast, since both grow with the text volume."""
-    return left.join(right.hint("shuffle_hash"), on, how)
-
-
-def sentiment_scores(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``text_key``, ``sentiment`` for every distinct text."""
-    # Pair each token with the one before it by zipping the array with itself shifted by one.
-    toks = texts.select("text_key", tokens("text").alias("toks"))
-    previous = F.concat(F.array(F.lit("")), F.slice("toks", 1, F.greatest(F.size("toks") - 1, F.lit(0))))
-    marked = toks.select(
-        "text_key", F.explode_outer(F.arrays_zip(F.col("toks").alias("term"), previous.alias("prev"))).alias("tok")
-    ).select("text_key", F.col("tok.term").alias("term"), F.col("tok.prev").isin(*NEGATION_WORDS).alias("negated"))
-    weights = lexicon.select(F.col("term"), F.col("weight").cast("long").alias("weight"))
-    matched = lookup_join(marked, weights, "term", "left")
-    s = F.coalesce(F.sum(F.when(F.col("negated"), -F.col("weight")).otherwise(F.col("weight"))), F.lit(0)).cast("double")
-    return matched.groupBy("text_key").agg((s / F.sqrt(s * s + F.lit(SENTIMENT_DAMPING))).alias("sentiment"))
-
-
-def summaries(texts: DataFrame) -> DataFrame:
-    """``text_key``, ``summary`` for every distinct text.
-
-    Every step is keyed by ``text_key`` plus something else (term, sentence), so the hash
-    partitioning of ``texts`` satisfies each window and aggregate and no further exchange runs.
-    A text's tokens are exactly the tokens of its sentences (sentence breaks and trimmed spaces
-    are never token characters), so counting long tokens over the sentence tokens gives their
-    counts in the whole text.
-    """
-    long_terms = F.filter(tokens("sentence"), lambda t: F.length(t) >= MIN_SUMMARY_TOKEN_LENGTH)
-    # Outer explodes keep texts without sentences and sentences without long tokens.
-    sents = texts.select("text_key", F.posexplode_outer(sentences("text")).alias("sidx", "sentence"))
-    terms = sents.select("text_key", "sidx", "sentence", F.explode_outer(long_terms).alias("term"))
-    counted = terms.withColumn(
-        "n",
-        F.when(F.col("term").isNotNull(), F.count(F.lit(1)).over(Window.partitionBy("text_key", "term"))),
-    )
-    scores = counted.groupBy("text_key", "sidx", "sentence").agg(F.coalesce(F.avg("n"), F.lit(0.0)).alias("score"))
-    ranked = scores.withColumn(
-        "pick", F.row_number().over(Window.partitionBy("text_key").orderBy(F.desc("score"), F.asc("sidx")))
-    ).where(F.col("pick") <= SUMMARY_SENTENCES)
-    kept = F.when(F.col("sentence").isNotNull(), F.struct("sidx", "sentence"))
-    return ranked.groupBy("text_key").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(kept)), lambda x: x["sentence"]), " ").alias("summary")
-    )
-
-
-def enrich(rows: DataFrame, lexicon: DataFrame, text_col: str = "findings", what: tuple[str, ...] = ("sentiment", "summary")) -> DataFrame:
+def sentiment(tokens: list[str], weights: Mapping[str, int]) -> float:
+    """Score of a text's lower-cased tokens, between -1 and 1."""
+    s = 0
+    for i, token in enumerate(tokens):
+        if weight := weights.get(token):
+            s += -weight if i and tokens[i - 1] in NEGATION_WORDS else weight
+    return s / math.sqrt(s * s + SENTIMENT_DAMPING)
+
+
+def sentences(text: str) -> list[str]:
+    """Trimmed, non-empty sentences in text order."""
+    return [s for m in _SENTENCE.finditer(text) if (s := m[0].strip(" "))]
+
+
+def summary(text: str, tokens: list[str]) -> str:
+    """The best sentences of a text, given its lower-cased tokens."""
+    counts = Counter(tokens)
+    found = sentences(text)
+
+    def score(sentence: str) -> float:
+        long = [counts[t] for t in _TOKEN.findall(sentence.lower()) if len(t) >= MIN_SUMMARY_TOKEN_LENGTH]
+        return sum(long) / len(long) if long else 0.0
+
+    best = sorted(sorted(range(len(found)), key=lambda i: -score(found[i]))[:SUMMARY_SENTENCES])
+    return " ".join(found[i] for i in best)
+
+
+def lexicon_weights(lexicon: DataFrame) -> dict[str, int]:
+    """The lexicon as a dictionary; refused if it is too large to be held by every task."""
+    rows = lexicon.limit(LEXICON_LIMIT + 1).collect()
+    if len(rows) > LEXICON_LIMIT:
+        raise ValueError(f"the lexicon has more than {LEXICON_LIMIT} terms")
+    return {row["term"]: int(row["weight"]) for row in rows}
+
+
+def enrichment(text: Column, weights: Mapping[str, int]) -> Column:
+    """``sentiment`` and ``summary`` of a text as one struct, both NULL where the text is."""
+
+    @F.arrow_udf(ENRICHMENT)
+    def enriched(texts: pa.Array) -> pa.Array:
+        scores, summaries = [], []
+        for value in texts:
+            text = value.as_py()
+            tokens = _TOKEN.findall(text.lower()) if text is not None else []
+            scores.append(None if text is None else sentiment(tokens, weights))
+            summaries.append(None if text is None else summary(text, tokens))
+        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(summaries, pa.string())], ["sentiment", "summary"])
+
+    return enriched(text)
+
+
+def enrich(rows: DataFrame, lexicon: DataFrame, text_col: str = "findings") -> DataFrame:
     """``rows`` with ``sentiment`` and ``summary`` computed from ``text_col`` (NULL text gives NULL)."""
-    texts = distinct_texts(rows, text_col)
-    parts = []
-    if "sentiment" in what:
-        parts.append(sentiment_scores(texts, lexicon))
-    if "summary" in what:
-        parts.append(summaries(texts))
-    per_text = parts[0] if len(parts) == 1 else _co_partitioned(parts[0], parts[1], "text_key")
-    base = rows.drop(*[c for c in what if c in rows.columns])
-    # Rows without text skip the join: NULL keys would all land in one task.
-    no_text = base.where(F.col(text_col).isNull()).withColumns(
-        {c: F.lit(None).cast("double" if c == "sentiment" else "string") for c in what}
-    )
-    with_text = base.where(F.col(text_col).isNotNull()).withColumn("text_key", text_key(text_col))
-    joined = with_text.join(per_text, "text_key").drop("text_key")
-    return joined.unionByName(no_text.select(*joined.columns))
+    base = rows.drop("sentiment", "summary")
+    found = base.withColumn("_enriched", enrichment(F.col(text_col), lexicon_weights(lexicon)))
+    return found.select(*base.columns, "_enriched.sentiment", "_enriched.summary")
 
 
 def enrich_pending(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -120,6 +103,9 @@ def enrich_pending(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     A row with a sentiment but no summary is not pending and stays as it is.
     """
-    done = raw.where(F.col("sentiment").isNotNull())
-    pending = enrich(raw.where(F.col("sentiment").isNull()), lexicon)
-    return done.unionByName(pending.select(*raw.columns))
+    pending = F.col("sentiment").isNull()
+    found = raw.withColumn("_enriched", enrichment(F.when(pending, F.col("findings")), lexicon_weights(lexicon)))
+    return found.withColumns({
+        "sentiment": F.coalesce("sentiment", "_enriched.sentiment"),
+        "summary": F.when(pending, F.col("_enriched.summary")).otherwise(F.col("summary")),
+    }).drop("_enriched")

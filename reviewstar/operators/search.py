@@ -93,7 +93,7 @@ def dictionary(post: DataFrame) -> DataFrame:
 def plain_requests(query: str, limit: int = DEFAULT_LIMIT, filter_attr: str | None = None,
                    filter_value: str | None = None, require_all: bool | None = None, spark=None) -> DataFrame:
     """A one-request frame for an ad-hoc search; ``filter_attr`` names a column."""
-    schema = "request_id bigint, query string, n int, filter_attr string, filter_value string, require_all boolean"
+    schema = "request_id bigint, query string, n bigint, filter_attr string, filter_value string, require_all boolean"
     df = spark.createDataFrame([(0, query, limit, filter_attr, filter_value, require_all)], schema)
     return df.withColumn("require_all", F.coalesce("require_all", has_and_operator("query")))
 
@@ -206,10 +206,13 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
     Checks in order: invalid_json, empty_query, bad_columns, bad_filter, bad_limit.
     """
+    # The parser ignores what follows the first value. Nothing but one whole value fits both between
+    # brackets, as the only element, and between braces, behind a key.
     body = F.col("body")
-    v = F.try_parse_json(body)
-    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")  # a body must be exactly one object
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)) & trimmed.startswith("{") & trimmed.endswith("}")
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    v = F.when((F.size(listed) == 1) & named.isNotNull(), F.get(listed, F.lit(0)))
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
     def kind(path: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
@@ -234,13 +237,15 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         & eq.isNotNull()
         & F.coalesce(F.schema_of_variant(eq).startswith("OBJECT<"), F.lit(False))
         & (F.size(eq_keys) == 1)
-        & F.coalesce(F.element_at(eq_keys, 1).isin(*FILTER_ATTRIBUTES), F.lit(False))
-        & (F.schema_of_variant(F.try_variant_get(eq, F.concat(F.lit('$["'), F.element_at(eq_keys, 1), F.lit('"]')), "variant")) == "STRING")
+        & F.coalesce(F.get(eq_keys, F.lit(0)).isin(*FILTER_ATTRIBUTES), F.lit(False))
+        & (F.schema_of_variant(F.try_variant_get(eq, F.concat(F.lit('$["'), F.get(eq_keys, F.lit(0)), F.lit('"]')), "variant")) == "STRING")
     )
 
     limit_kind = kind("$.limit")
     limit_present = F.try_variant_get(v, "$.limit", "variant").isNotNull()
-    limit_ok = limit_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") & (F.try_variant_get(v, "$.limit", "bigint") > 0)
+    # An integer beyond the bigint range is kept as a decimal; no index has that many documents.
+    limit = F.least(F.try_variant_get(v, "$.limit", "decimal(38)"), F.lit((1 << 63) - 1).cast("decimal(38)"))
+    limit_ok = ((limit_kind == "BIGINT") & (limit > 0)) | (limit_kind.startswith("DECIMAL") & (limit == (1 << 63) - 1))
 
     reason = (
         F.when(~is_object, "invalid_json")
@@ -249,7 +254,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(filter_present & ~F.coalesce(filter_ok, F.lit(False)), "bad_filter")
         .when(limit_present & ~F.coalesce(limit_ok, F.lit(False)), "bad_limit")
     )
-    attr = F.element_at(eq_keys, 1)
+    attr = F.get(eq_keys, F.lit(0))
     return requests.select(
         "request_id",
         F.when(reason.isNull(), "ok").otherwise("rejected").alias("status"),
@@ -258,7 +263,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         cols.alias("columns"),
         F.when(filter_present, F.element_at(F.create_map(*[x for k, c in FILTER_ATTRIBUTES.items() for x in (F.lit(k), F.lit(c))]), attr)).alias("filter_attr"),
         F.when(filter_present, F.try_variant_get(eq, F.concat(F.lit('$["'), attr, F.lit('"]')), "string")).alias("filter_value"),
-        F.coalesce(F.try_variant_get(v, "$.limit", "int"), F.lit(DEFAULT_LIMIT)).alias("n"),
+        F.coalesce(limit.cast("bigint"), F.lit(DEFAULT_LIMIT)).alias("n"),
     )
 
 

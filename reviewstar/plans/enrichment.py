@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewstar.operators.enrichment import enrich
+from reviewstar.operators.enrichment import enrich, enrichment
 from reviewstar.plans import loads
 from reviewstar.plans.common import inputs, one_delta_load
 from reviewstar.sources.landing import with_null_tokens
@@ -15,14 +16,14 @@ def text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon sentiment in [-1, 1] of every raw row's findings."""
     src = inputs(spark, data_dir, deliveries=False)
     rows = with_null_tokens(src.cases)
-    return enrich(rows, src.lexicon, what=("sentiment",)).select("reference_id", "findings", "sentiment")
+    return enrich(rows, src.lexicon).select("reference_id", "findings", "sentiment")
 
 
 def text_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sentence extractive summary of every raw row's findings."""
     src = inputs(spark, data_dir, deliveries=False)
     rows = with_null_tokens(src.cases)
-    return enrich(rows, src.lexicon, what=("summary",)).select("reference_id", "findings", "summary")
+    return rows.select("reference_id", "findings", enrichment(F.col("findings"), {})["summary"].alias("summary"))
 
 
 def enrich_all(spark: SparkSession, data_dir: str) -> DataFrame:

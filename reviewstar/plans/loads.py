@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reviewstar.operators import dimensions as dims_mod
 from reviewstar.operators import fact as fact_mod
 from reviewstar.operators import quality, reports, search
-from reviewstar.operators.enrichment import enrich
+from reviewstar.operators.enrichment import enrich, enrich_pending
 from reviewstar.sources.landing import CASE_COLUMNS, earliest_deliveries, with_null_tokens
 from reviewstar.sources.tables import Warehouse
 
@@ -145,7 +145,7 @@ def delta_load(wh: Warehouse, lines: DataFrame, lexicon: DataFrame, stages: Stag
     staged = wh.read_load("imr_raw_staged", load_id).drop("load_id")
     # Only the staged rows are pending: every committed row was enriched before its commit, so
     # its sentiment is NULL only where its findings are NULL, which enrichment leaves NULL.
-    enriched = enrich(staged, lexicon) if stages.enrich else staged
+    enriched = enrich_pending(staged, lexicon) if stages.enrich else staged
     wh.write_load(enriched.select("row_id", *CASE_COLUMNS, "file_name", "sentiment", "summary"), "imr_raw", load_id)
     new_raw = wh.read_load("imr_raw", load_id)
     if stages.index:

@@ -1,10 +1,11 @@
 import math
 import re
+import time
 from collections import Counter
 
 import regex
 
-from reviewstar.operators.enrichment import enrich, enrich_pending
+from reviewstar.operators.enrichment import enrich, enrich_pending, summary
 
 LEXICON = [("best", 3), ("tion", 2), ("ther", 1), ("ble", 1), ("thon", -1), ("ou", -1), ("nt", -2), ("idiot", -3), ("stupid", -3), ("worthless", -3)]
 
@@ -89,3 +90,21 @@ def test_pending_rows_only(spark):
     assert got["a"] == (0.5, None)  # a row with a sentiment is not pending, even without a summary
     assert round(got["b"][0], 6) == 0.612372 and got["b"][1] == "best"
     assert got["c"] == (None, None)
+
+
+def test_enrichment_shuffles_nothing(spark):
+    lex = spark.createDataFrame(LEXICON, "term string, weight int")
+    rows = spark.createDataFrame([(1, "best")], "id int, findings string")
+    plan = enrich(rows, lex)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "Exchange" not in plan
+
+
+def test_summary_time_grows_with_the_text():
+    def seconds(n):
+        text = "therapy " * n  # one sentence
+        start = time.perf_counter()
+        summary(text, text.split())
+        return time.perf_counter() - start
+
+    seconds(10_000)
+    assert min(seconds(400_000) for _ in range(3)) < 12 * min(seconds(100_000) for _ in range(3))

@@ -3,7 +3,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reviewstar.functions.cleaning import bin_end, bin_label, bin_start, decade, normalized, null_token, year_number
-from reviewstar.functions.text import has_and_operator, sentences, tokens, without_and_operator
+from reviewstar.functions.text import has_and_operator, tokens, without_and_operator
+from reviewstar.operators.enrichment import sentences
 
 
 def test_null_tokens_are_exact_and_case_sensitive(spark):
@@ -43,10 +44,10 @@ def test_decade_and_four_year_bins(spark):
 
 
 def test_tokens_and_sentences(spark):
-    df = spark.createDataFrame([("Héllo, WORLD! 2nd line?\n  third . ",)], "t string")
-    row = df.select(tokens("t").alias("k"), sentences("t").alias("s")).first()
+    text = "Héllo, WORLD! 2nd line?\n  third . "
+    row = spark.createDataFrame([(text,)], "t string").select(tokens("t").alias("k")).first()
     assert row.k == ["héllo", "world", "2nd", "line", "third"]
-    assert row.s == ["Héllo, WORLD!", "2nd line?", "third ."]
+    assert sentences(text) == ["Héllo, WORLD!", "2nd line?", "third ."]
 
 
 def test_and_operator_is_a_separate_upper_case_word(spark):

@@ -116,6 +116,19 @@ BODIES = [
     (12, '{"query": "a", "columns": ["Findings"], "limit": "5"}', "bad_limit"),
     (13, '{\n  "limit": 2,\n  "filter": {"@eq": {"Diagnosis_Category": "Oncology"}},\n  "columns": ["Report_Year"],\n  "query": "x"\n}', "ok"),
     (14, '', "invalid_json"),
+    (15, '{"query": "a", "columns": ["Findings"], "filter": {"@eq": {}}}', "bad_filter"),
+    (16, '{"query": "a", "columns": ["Findings"]} {"query": "b", "columns": ["Findings"]}', "invalid_json"),
+    (17, '{"query": "a", "columns": ["Findings"]}}', "invalid_json"),
+    (18, '{"query": "a", "columns": ["Findings"]}, {}', "invalid_json"),
+    (19, '{"query": "a", "columns": ["Findings"]}], [{}', "invalid_json"),
+    (20, '{"query": "a", "columns": ["Findings"], "limit": 3000000000}', "ok"),
+    (21, '{"query": "a", "columns": ["Findings"], "limit": 99999999999999999999}', "ok"),
+    (22, '{"query": "a", "columns": ["Findings"], "limit": 2.5}', "bad_limit"),
+    (23, '{"query": "a", "columns": ["Findings"], "limit": -3}', "bad_limit"),
+    (24, '{"query": "a", "columns": ["Findings"], "filter": {}}', "bad_filter"),
+    (25, None, "invalid_json"),
+    (26, '{"query": "a", "columns": ["Findings"], "filter": {"@eq": "x"}}', "bad_filter"),
+    (27, ' \n{"query": "a", "columns": ["Findings"]}\n ', "ok"),
 ]
 
 
@@ -126,6 +139,15 @@ def test_request_validation(spark):
         assert got[i] == (("ok", None) if reason == "ok" else ("rejected", reason)), i
     parsed = search.validate_requests(reqs).where("request_id = 13").first()
     assert (parsed.filter_attr, parsed.filter_value, parsed.n) == ("diagnosis_category", "Oncology", 2)
+    assert search.validate_requests(reqs).where("request_id = 20").first().n == 3_000_000_000
+
+
+def test_large_limit_returns_every_hit_beside_a_bad_request(spark):
+    post, docs = _frames(spark)
+    bodies = [(1, json.dumps({"query": "therapy", "columns": ["Findings"], "limit": 3_000_000_000})), (2, BODIES[14][1])]
+    accepted = search.accepted_requests(spark.createDataFrame(bodies, "request_id bigint, body string"))
+    hits = search.search(post, docs, accepted).collect()
+    assert len(hits) == 4 and {h.request_id for h in hits} == {1}
 
 
 def test_response_round_trip(spark):

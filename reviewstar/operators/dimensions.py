@@ -58,14 +58,19 @@ PAIR_DIMENSIONS = (DIAGNOSIS, TREATMENT, PATIENT, REVIEW)
 ALL_DIMENSIONS = (DIAGNOSIS, TREATMENT, PATIENT, REVIEW, DATE)
 
 
-def pair_members(spec: PairDimension, raw: DataFrame) -> DataFrame:
-    """Distinct normalized pairs of the raw rows (every row, with or without id and year)."""
-    a, b = spec.attrs
-    return raw.select(normalized(a).alias(a), normalized(b).alias(b)).distinct()
+def source_columns(spec: PairDimension | YearDimension) -> list[str]:
+    """The natural key, which is also what the raw table calls the columns it comes from."""
+    return list(spec.attrs) if isinstance(spec, PairDimension) else ["report_year"]
 
 
-def year_members(raw: DataFrame) -> DataFrame:
-    return raw.select(year_number("report_year").alias("report_year")).where(F.col("report_year").isNotNull()).distinct()
+def members(spec: PairDimension | YearDimension, raw: DataFrame, *others: str) -> DataFrame:
+    """Natural keys of all raw rows, repeats included, with the columns named in ``others``.
+
+    Pairs are normalized and come from every row, with or without id and year; years are never NULL.
+    """
+    if isinstance(spec, PairDimension):
+        return raw.select(*(normalized(a).alias(a) for a in spec.attrs), *others)
+    return raw.select(year_number("report_year").alias("report_year"), *others).where(F.col("report_year").isNotNull())
 
 
 def with_year_attributes(df: DataFrame) -> DataFrame:
@@ -89,15 +94,26 @@ def grow_dimension(spec: PairDimension | YearDimension, existing: DataFrame | No
     Members are compared on normalized values, so a padded or NULL raw value whose member
     exists adds nothing. Returns only the new members; the caller appends them.
     """
-    if isinstance(spec, PairDimension):
-        members, natural = pair_members(spec, raw), list(spec.attrs)
-    else:
-        members, natural = year_members(raw), ["report_year"]
-    first = spec.first
+    return _keyed(spec, existing, members(spec, raw).distinct())
+
+
+def grow_by_load(spec: PairDimension | YearDimension, existing: DataFrame, raw: DataFrame) -> DataFrame:
+    """What :func:`grow_dimension` adds if the raw rows of each ``load_id`` are loaded one after another.
+
+    A member belongs to the first load that has it, and the keys of a load follow those of the loads
+    before. Returns the new members with their ``load_id``.
+    """
+    first_seen = members(spec, raw, "load_id").groupBy(*source_columns(spec)).agg(F.min("load_id").alias("load_id"))
+    return _keyed(spec, existing, first_seen, "load_id")
+
+
+def _keyed(spec: PairDimension | YearDimension, existing: DataFrame | None, found: DataFrame, *before: str) -> DataFrame:
+    """The found members absent from ``existing``, keyed in the order of ``before`` and the natural key."""
+    natural, first = source_columns(spec), spec.first
     if existing is not None:
-        members = lookup_join(members, existing.select(*natural), natural, "left_anti")
+        found = lookup_join(found, existing.select(*natural), natural, "left_anti")
         first = next_first_key(existing, spec.key, spec.first, spec.step)
-    keyed = assign_keys(members, natural, spec.key, first, spec.step)
+    keyed = assign_keys(found, [*before, *natural], spec.key, first, spec.step)
     if isinstance(spec, YearDimension):
         keyed = with_year_attributes(keyed)
-    return keyed.select(*spec.columns)
+    return keyed.select(*spec.columns, *before)

@@ -6,28 +6,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-# Members numbered in one sorted task at most; larger member sets use a distributed numbering.
-SINGLE_TASK_MEMBERS = 2_000_000
+from reviewstar.sources.tables import shared_root
 
 
 def assign_keys(members: DataFrame, order: Sequence[str], key: str, first: int, step: int) -> DataFrame:
     """Give each distinct member ``first + step * (r - 1)``, r its rank in ascending code-point order.
 
     Keys are gap-free and depend only on the member values, so a repeated load assigns the same
-    keys. String ordering in Spark compares UTF-8 bytes, which is code-point order.
+    keys. String ordering in Spark compares UTF-8 bytes, which is code-point order. Members are cut
+    into ranges; each range is numbered on its own, after the members of the ranges before it.
     """
+    shared_root(members.sparkSession)  # makes sure a checkpoint folder is set
     ordered = [F.col(c).asc_nulls_first() for c in order]
-    members = members.checkpoint()  # computed once: sized, then numbered
-    if members.limit(SINGLE_TASK_MEMBERS + 1).count() <= SINGLE_TASK_MEMBERS:
-        rank = F.row_number().over(Window.orderBy(*ordered))
-        return members.withColumn(key, (F.lit(first) + F.lit(step) * (rank - 1)).cast("long"))
-    # Range-partitioned sort, then number rows across partitions.
-    sorted_rows = members.orderBy(*ordered)
-    schema = StructType(list(sorted_rows.schema.fields) + [StructField(key, LongType(), False)])
-    numbered = sorted_rows.rdd.zipWithIndex().map(lambda p: (*p[0], first + step * p[1]))
-    return members.sparkSession.createDataFrame(numbered, schema)
+    # Fixed in a checkpoint, so that counting and numbering see the same ranges.
+    ranges = members.repartitionByRange(*ordered).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sizes = ranges.groupBy("_range").count()
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = sizes.select("_range", before.alias("_before"))  # one row a range
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*ordered))
+    numbered = ranges.join(F.broadcast(offsets), "_range")
+    return numbered.withColumn(key, (F.lit(first) + F.lit(step) * (rank - 1)).cast("long")).drop("_range", "_before")
 
 
 def next_first_key(existing: DataFrame, key: str, first: int, step: int) -> int:

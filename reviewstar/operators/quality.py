@@ -1,7 +1,7 @@
 """Data-quality checks across the layers. Each check returns a small DataFrame of counts.
 
-The declared constraints of the star (primary and unique keys, NOT NULL, column widths, foreign
-keys) are not enforced by Parquet, so they are re-aimed here as jobs that count violations.
+Of the star's declared rules only types and NOT NULL hold on every write. Keys and widths are checked
+here, by jobs that count violations.
 """
 
 from __future__ import annotations
@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from reviewstar.functions.cleaning import NULL_TOKENS, is_year_text
 from reviewstar.operators.dimensions import ALL_DIMENSIONS, DATE, PAIR_DIMENSIONS
 from reviewstar.operators.joins import lookup_join
-
-# Declared widths of the raw attributes, in characters.
-ID_WIDTH = 50
+from reviewstar.operators.star_schema import ID_WIDTH, YEAR_BIN_WIDTH
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -90,7 +88,7 @@ def column_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
     rules: list[tuple[str, str, int]] = []
     for spec in PAIR_DIMENSIONS:
         rules += [(spec.table, a, w) for a, w in zip(spec.attrs, spec.widths)]
-    rules += [(DATE.table, "four_year_bin", 20), ("fact_imr", "reference_id", ID_WIDTH)]
+    rules += [(DATE.table, "four_year_bin", YEAR_BIN_WIDTH), ("fact_imr", "reference_id", ID_WIDTH)]
     parts = []
     for table in dict.fromkeys(t for t, _, _ in rules):
         mine = [(c, w) for t, c, w in rules if t == table]

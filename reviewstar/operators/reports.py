@@ -19,19 +19,24 @@ from reviewstar.operators.joins import lookup_join
 
 @dataclass(frozen=True)
 class Report:
+    name: str
     table: str
     dims: tuple  # dimension specs joined to the fact
     keys: tuple[str, ...]  # group keys, in output order
 
 
 # The three published reports.
-YEAR_DETERMINATION = Report("imr_year_determination", (DATE, REVIEW), ("report_year", "determination"))
+YEAR_DETERMINATION = Report(
+    "gold_year_determination", "imr_year_determination", (DATE, REVIEW), ("report_year", "determination"),
+)
 DIAG_TREAT_OUTCOME = Report(
+    "gold_diag_treat_outcome",
     "imr_diag_treat_outcome",
     (DATE, DIAGNOSIS, TREATMENT, REVIEW),
     ("report_year", "diagnosis_category", "treatment_category", "determination"),
 )
 DEMOGRAPHICS_OUTCOME = Report(
+    "gold_demographics_outcome",
     "imr_demographics_outcome",
     (DATE, PATIENT, REVIEW),
     ("report_year", "age_range", "patient_gender", "determination"),
@@ -60,7 +65,7 @@ def stacked_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
         attr1 = F.col(middle[0]) if middle else F.lit(None).cast("string")
         attr2 = F.col(middle[1]) if middle else F.lit(None).cast("string")
         parts.append(df.select(
-            F.lit(report.table).alias("report"),
+            F.lit(report.name).alias("report"),
             "report_year",
             attr1.alias("attr1"),
             attr2.alias("attr2"),

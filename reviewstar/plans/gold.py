@@ -78,7 +78,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(m).alias("measure"), "value") for m, df in measures]
     for report in reports.REPORTS:
         total = wh.read_snapshot(report.table).agg(F.coalesce(F.sum("num_reviews"), F.lit(0)).cast("long").alias("value"))
-        parts.append(total.select(F.lit(report.table.replace("imr_", "gold_")).alias("measure"), "value"))
+        parts.append(total.select(F.lit(report.name).alias("measure"), "value"))
     return reduce(DataFrame.unionByName, parts)
 
 

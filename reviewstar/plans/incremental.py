@@ -10,16 +10,27 @@ from pyspark.sql import functions as F
 from reviewstar.functions.cleaning import normalized
 from reviewstar.operators import dimensions as dims_mod
 from reviewstar.operators.fact import FACT_COLUMNS
+from reviewstar.operators.joins import lookup_join
+from reviewstar.operators.keys import assign_keys
 from reviewstar.operators.relational import not_in_pairs, not_in_values
+from reviewstar.operators.star_schema import declared
 from reviewstar.plans import loads
-from reviewstar.plans.common import first_load, inputs, one_delta_load, staged_delta
+from reviewstar.plans.common import inputs, one_delta_load, staged_delta
+from reviewstar.plans.silver import dimension_source
+from reviewstar.sources.landing import earliest_deliveries, with_null_tokens
 from reviewstar.sources.tables import Warehouse
 
 DIMENSIONS_ONLY = loads.DIMENSIONS_ONLY
 
 
 def _grown_dimension(spark: SparkSession, data_dir: str, spec) -> DataFrame:
-    wh, _ = one_delta_load(spark, data_dir, DIMENSIONS_ONLY, spec.table + "-delta")
+    src = inputs(spark, data_dir)
+    wh = Warehouse.fresh(spark, spec.table + "-delta")
+    loads.write_star(wh, dims_mod.build_dimension(spec, dimension_source(spec, src.cases)), spec.table, 0)
+    wh.commit(0)
+    lines = dimension_source(spec, earliest_deliveries(src.deliveries))
+    loads.write_star(wh, dims_mod.grow_dimension(spec, wh.read(spec.table, 0), lines), spec.table, 1)
+    wh.commit(1)
     return wh.read(spec.table).select(*spec.columns)
 
 
@@ -123,16 +134,20 @@ def delta_cases_in_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_delta_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final dimension keys after loading each delta delivery as its own load, in arrival order.
 
-    Keys depend on that order: each load's new members get the next keys. The loop runs over
-    deliveries (files), never over rows; every load is a set of Spark jobs on that file.
+    Keys depend on that order: each load's new members get the next keys. A new member belongs to the
+    first delivery that has it, so one pass finds all loads at once, however many deliveries there
+    are. Each load is a partition of its own, as if they had run one by one.
     """
-    wh, src = first_load(spark, data_dir, DIMENSIONS_ONLY, "replay")
-    order = src.deliveries.select("file_name", "arrived_at").distinct().orderBy("arrived_at", "file_name").collect()
-    seen: set[str] = set()
-    for row in order:
-        if row["file_name"] in seen:
-            continue  # a later delivery of a loaded file is skipped
-        seen.add(row["file_name"])
-        lines = src.deliveries.where((F.col("file_name") == row["file_name"]) & (F.col("arrived_at") == row["arrived_at"]))
-        loads.delta_load(wh, lines, src.lexicon, DIMENSIONS_ONLY)
+    src = inputs(spark, data_dir)
+    wh = Warehouse.fresh(spark, "replay")
+    lines = earliest_deliveries(src.deliveries)
+    arrivals = assign_keys(
+        lines.select("arrived_at", "file_name").distinct(), ["arrived_at", "file_name"], "load_id", first=1, step=1).checkpoint()
+    for spec in dims_mod.ALL_DIMENSIONS:
+        loads.write_star(wh, dims_mod.build_dimension(spec, dimension_source(spec, src.cases)), spec.table, 0)
+        attrs = dims_mod.source_columns(spec)
+        delivered = lookup_join(lines.select("arrived_at", "file_name", *attrs), arrivals, ["arrived_at", "file_name"])
+        grown = dims_mod.grow_by_load(spec, wh.read(spec.table, 0), with_null_tokens(delivered, attrs))
+        wh.write_loads(declared(grown, spec.table, "load_id"), spec.table)
+    wh.commit(arrivals.count())
     return _stacked_dimensions(wh)

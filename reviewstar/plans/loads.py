@@ -17,6 +17,7 @@ from reviewstar.operators import dimensions as dims_mod
 from reviewstar.operators import fact as fact_mod
 from reviewstar.operators import quality, reports, search
 from reviewstar.operators.enrichment import enrich, enrich_pending
+from reviewstar.operators.star_schema import declared
 from reviewstar.sources.landing import CASE_COLUMNS, earliest_deliveries, with_null_tokens
 from reviewstar.sources.tables import Warehouse
 
@@ -59,6 +60,11 @@ def landed_rows(cases: DataFrame) -> DataFrame:
     )
 
 
+def write_star(wh: Warehouse, df: DataFrame, table: str, load_id: int) -> None:
+    """Write one load of a star table under its declared schema."""
+    wh.write_load(declared(df, table), table, load_id)
+
+
 def read_dimensions(wh: Warehouse, through: int) -> dict[str, DataFrame]:
     return {spec.table: wh.read(spec.table, through) for spec in dims_mod.ALL_DIMENSIONS}
 
@@ -104,9 +110,9 @@ def initial_load(wh: Warehouse, cases: DataFrame, lexicon: DataFrame, stages: St
     if stages.index:
         _write_index(wh, raw, load_id)
     for spec in dims_mod.ALL_DIMENSIONS:
-        wh.write_load(dims_mod.build_dimension(spec, raw), spec.table, load_id)
+        write_star(wh, dims_mod.build_dimension(spec, raw), spec.table, load_id)
     if stages.fact:
-        wh.write_load(fact_mod.build_fact(raw, read_dimensions(wh, load_id)), "fact_imr", load_id)
+        write_star(wh, fact_mod.build_fact(raw, read_dimensions(wh, load_id)), "fact_imr", load_id)
     if stages.reports:
         _write_reports(wh, load_id)
     if stages.checks:
@@ -152,11 +158,11 @@ def delta_load(wh: Warehouse, lines: DataFrame, lexicon: DataFrame, stages: Stag
         _write_index(wh, new_raw, load_id)
     for spec in dims_mod.ALL_DIMENSIONS:
         grown = dims_mod.grow_dimension(spec, wh.read(spec.table, before), new_raw)
-        wh.write_load(grown, spec.table, load_id)
+        write_star(wh, grown, spec.table, load_id)
     if stages.fact:
         fact_before = wh.read("fact_imr", before)
         appended = fact_mod.build_fact(fact_mod.new_cases(new_raw, fact_before), read_dimensions(wh, load_id))
-        wh.write_load(appended, "fact_imr", load_id)
+        write_star(wh, appended, "fact_imr", load_id)
     if stages.reports:
         wh.write_load(gold_totals(wh, before, "Before Load"), "gold_before", load_id)
         _write_reports(wh, load_id)

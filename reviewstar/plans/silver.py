@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from reviewstar.operators import dimensions as dims_mod
 from reviewstar.operators import quality
 from reviewstar.operators.fact import FACT_COLUMNS
+from reviewstar.operators.star_schema import data_dictionary
 from reviewstar.plans import loads
 from reviewstar.plans.common import first_load
 from reviewstar.sources import landing
+from reviewstar.sources.tables import Warehouse
 from reviewstar.functions.cleaning import null_token
 
-DIMENSIONS_ONLY = loads.DIMENSIONS_ONLY
+
+
+def dimension_source(spec, cases: DataFrame) -> DataFrame:
+    """The landing columns that a dimension is built from, null tokens applied."""
+    attrs = dims_mod.source_columns(spec)
+    return landing.with_null_tokens(cases.select(*attrs), attrs)
 
 
 def _dimension(spark: SparkSession, data_dir: str, spec) -> DataFrame:
-    wh, _ = first_load(spark, data_dir, DIMENSIONS_ONLY, spec.table)
+    wh = Warehouse.fresh(spark, spec.table)
+    loads.write_star(wh, dims_mod.build_dimension(spec, dimension_source(spec, landing.read_case_file(spark, data_dir))), spec.table, 0)
+    wh.commit(0)
     return wh.read(spec.table).select(*spec.columns)
 
 
@@ -63,6 +72,12 @@ def silver_initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.row_counts([(t, tables[t]) for t in loads.STAR_TABLES])
 
 
+def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data dictionary of the star: the declared columns stored with each table of the first load."""
+    _, tables = _star(spark, data_dir, "schema")
+    return data_dictionary(tables)
+
+
 def check_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in the raw table, the fact and the five dimensions after the first load."""
     wh, _ = _star(spark, data_dir, "layers")

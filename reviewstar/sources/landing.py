@@ -97,8 +97,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_case_file(spark: SparkSession, data_dir: str, name: str = "review_cases") -> DataFrame:
-    """The historical case file, read by position with the all-string schema."""
-    return cases_by_position(spark.read.schema(CASE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    """The historical case file, its first eleven columns read by position as strings."""
+    return cases_by_position(read_table(spark, data_dir, name))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, name: str = "review_deltas") -> DataFrame:

@@ -69,6 +69,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+            spark.sparkContext.setCheckpointDir(f"{self.root}/_checkpoints")  # as shared as the tables
         self._committed: int | None = None  # last committed load id seen by this writer
 
     @classmethod
@@ -87,6 +89,11 @@ class Warehouse:
         out = df.sortWithinPartitions(*cols) if cols else df
         out.write.mode("overwrite").parquet(f"{self.path(table)}/load_id={load_id}")
 
+    def write_loads(self, df: DataFrame, table: str) -> None:
+        """Write the rows of several loads at once, each into the partition of its ``load_id``."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
+         .parquet(self.path(table)))
+
     def read(self, table: str, through: int | None = None, schema: StructType | str | None = None) -> DataFrame:
         """Rows of all committed loads up to ``through`` (default: the last committed load)."""
         last = self.last_committed() if through is None else through

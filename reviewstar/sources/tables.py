@@ -44,6 +44,7 @@ LAYER_OF = {
 }
 
 _COMMITS = "_commits"
+COMMIT_SCHEMA = "committed_at timestamp, load_id int"
 _LOADED_FILES = "_loaded_files"
 
 
@@ -78,6 +79,11 @@ class Warehouse:
         """A new, empty warehouse in the shared root; each run gets its own folder."""
         return cls(spark, f"{shared_root(spark)}/reviewstar/{name or 'run'}-{uuid.uuid4().hex[:12]}")
 
+    @property
+    def commits_dir(self) -> str:
+        """One marker per committed load, partitioned by ``load_id``."""
+        return f"{self.root}/{_COMMITS}"
+
     def path(self, table: str) -> str:
         return f"{self.root}/{LAYER_OF.get(table, 'misc')}/{table}"
 
@@ -121,7 +127,7 @@ class Warehouse:
             (file_names.select("file_name", "arrived_at").distinct()
              .write.mode("overwrite").parquet(f"{self.root}/{_LOADED_FILES}/load_id={load_id}"))
         marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
-        marker.write.mode("overwrite").parquet(f"{self.root}/{_COMMITS}/load_id={load_id}")
+        marker.write.mode("overwrite").parquet(f"{self.commits_dir}/load_id={load_id}")
         self._committed = load_id
 
     def last_committed(self) -> int:
@@ -132,7 +138,7 @@ class Warehouse:
         if self._committed is not None:
             return self._committed
         try:
-            df = self.spark.read.parquet(f"{self.root}/{_COMMITS}")
+            df = self.spark.read.parquet(self.commits_dir)
         except AnalysisException:
             return -1
         value = df.agg(F.max("load_id")).first()[0]

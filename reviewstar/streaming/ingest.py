@@ -1,15 +1,15 @@
 """Ingest delivered case files as a stream into the raw layer, each file name once.
 
-The source is a landing folder where each delivery arrives as one file (flat, or in its own
-``key=value`` folder) of delivered lines
-(``file_name``, ``line_no``, ``arrived_at`` and the eleven case fields). Files are taken oldest
-first. Each micro-batch keeps, per file name, the lines of its earliest delivery in the batch,
-drops file names that an earlier batch already loaded, applies the null-token rule and writes
-the rows into the batch's own partition of the target table with overwrite.
-
-Exactly once: the stream's checkpoint records which landing files each batch read. If the
-stream stops after a batch's write but before its commit, the restarted stream replays that
-batch with the same id, and the overwrite replaces the partial output instead of adding to it.
+The source is a landing folder of delivered lines (``file_name``, ``line_no``, ``arrived_at`` and the
+eleven case fields), taken oldest first. A delivery is what shares a file name and an arrival time; it
+can land as several part files, also in several batches. The first delivery of a file name is loaded
+and later ones are skipped. Copied lines of a delivery are loaded once.
+
+Exactly once: the stream's checkpoint records which landing files each batch read. If the stream stops
+after a batch's write but before its commit, the restarted stream replays that batch with the same id,
+and the overwrite replaces the partial output instead of adding to it. Beside the rows each batch logs
+the deliveries it loaded, one row a file, so no batch reads back more than the lines of a delivery that
+goes on in it.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewstar.sources.landing import CASE_COLUMNS, DELIVERY_SCHEMA, earliest_deliveries, with_null_tokens
 
+DELIVERY_KEY = ["file_name", "arrived_at"]
+LINE_KEY = [*DELIVERY_KEY, "line_no"]
 INGESTED_COLUMNS = ("file_name", "line_no", "arrived_at", *CASE_COLUMNS, "sentiment", "summary")
 
 
@@ -32,6 +34,7 @@ class DeliveryIngest:
         self.spark = spark
         self.landing_dir = landing_dir
         self.target_dir = target_dir.rstrip("/")
+        self.log_dir = f"{self.target_dir}_deliveries"
         self.checkpoint_dir = checkpoint_dir
         self.files_per_batch = files_per_batch
 
@@ -43,21 +46,40 @@ class DeliveryIngest:
         )
 
     def loaded_before(self, batch_id: int) -> DataFrame:
-        """File names loaded by batches before ``batch_id``."""
+        """Deliveries that batches before ``batch_id`` loaded, one row per delivery and batch."""
         try:
-            done = self.spark.read.parquet(self.target_dir)
+            log = self.spark.read.parquet(self.log_dir)
         except AnalysisException:
-            return self.spark.createDataFrame([], "file_name string")
-        return done.where(F.col("batch_id") < batch_id).select("file_name").distinct()
+            return self.spark.createDataFrame([], "file_name string, arrived_at timestamp, batch_id int")
+        return log.where(F.col("batch_id") < batch_id)
+
+    def new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Lines of the batch that belong to a first delivery and are not loaded yet, copies dropped."""
+        loaded = self.loaded_before(batch_id)
+        known = loaded.select("file_name", F.col("arrived_at").alias("first_arrived_at")).distinct()
+        # A file name that was loaded before goes on with the same delivery only.
+        candidates = (
+            batch.join(known, "file_name", "left")
+            .where(F.col("first_arrived_at").isNull() | (F.col("first_arrived_at") == F.col("arrived_at")))
+        )
+        lines = earliest_deliveries(candidates).dropDuplicates(LINE_KEY)
+        going_on = loaded.join(batch.select(*DELIVERY_KEY).distinct(), DELIVERY_KEY, "left_semi").select("batch_id").distinct()
+        batches = [row["batch_id"] for row in going_on.collect()]  # those that hold other parts of these deliveries
+        if not batches:
+            return lines
+        there = self.spark.read.parquet(self.target_dir).where(F.col("batch_id").isin(batches)).select(*LINE_KEY)
+        return lines.join(there, LINE_KEY, "left_anti")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = earliest_deliveries(batch).join(self.loaded_before(batch_id), "file_name", "left_anti")
-        rows = with_null_tokens(lines).select(
+        rows = with_null_tokens(self.new_lines(batch, batch_id)).select(
             *[c for c in INGESTED_COLUMNS if c not in ("sentiment", "summary")],
             F.lit(None).cast("double").alias("sentiment"),
             F.lit(None).cast("string").alias("summary"),
         )
-        rows.write.mode("overwrite").parquet(f"{self.target_dir}/batch_id={batch_id}")
+        partition = f"{self.target_dir}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(partition)
+        written = self.spark.read.schema(rows.schema).parquet(partition)
+        written.select(*DELIVERY_KEY).distinct().write.mode("overwrite").parquet(f"{self.log_dir}/batch_id={batch_id}")
 
     def start(self, trigger: dict | None = None) -> StreamingQuery:
         """Start the stream; by default a micro-batch every minute."""

@@ -1,10 +1,14 @@
 import os
 import tempfile
 import time
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from reviewstar.operators import search
 from reviewstar.sources.landing import CASE_COLUMNS, DELIVERY_SCHEMA
+from reviewstar.sources.tables import Warehouse
+from reviewstar.streaming.index_refresh import IndexRefresh
 from reviewstar.streaming.ingest import DeliveryIngest
 
 
@@ -24,9 +28,44 @@ def _land(spark, folder, rows, stamp):
         os.utime(f.path, (stamp, stamp))
 
 
-def test_ingest_loads_each_file_once_across_restarts(spark):
-    from datetime import datetime
+def test_parts_and_copies_of_a_delivery_load_each_line_once(spark):
+    root = tempfile.mkdtemp(prefix="reviewstar-stream-")
+    landing, target, ckpt = (os.path.join(root, p) for p in ("landing", "raw", "ckpt"))
+    os.makedirs(landing)
+    t0 = time.time() - 1000
+    first = _delivery("in/a.csv", datetime(2025, 1, 1), 10, "a1")
+    _land(spark, landing, first[:5] + first[:2], t0 + 1)  # copied lines
+    _land(spark, landing, first[3:8], t0 + 2)  # a second part that repeats some lines
+    DeliveryIngest(spark, landing, target, ckpt).run_available()
+    _land(spark, landing, first[8:], t0 + 3)  # lands while the stream is stopped
+    _land(spark, landing, _delivery("in/a.csv", datetime(2025, 2, 1), 12, "a2"), t0 + 4)
+    stream = DeliveryIngest(spark, landing, target, ckpt)
+    stream.run_available()
+    rows = stream.result().collect()
+    assert sorted(r.line_no for r in rows) == list(range(1, 11))
+    assert all("-a1-" in r.reference_id for r in rows)
+
+
+def test_index_skips_loads_that_stopped_half_way(spark):
+    schema = "row_id long, reference_id string, diagnosis_category string, report_year string, findings string"
+    raw = lambda *texts: spark.createDataFrame([(i, f"C{i}", "A", "2016", t) for i, t in enumerate(texts)], schema)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="reviewstar-refresh-"))
+    wh.write_load(raw("best therapy", None), "imr_raw", 0)
+    wh.commit(0)
+    wh.write_load(raw("half a load"), "imr_raw", 1)  # stopped before its commit
+    refresh = lambda: IndexRefresh(wh, f"{wh.root}/postings", f"{wh.root}/checkpoint")
+    refresh().run_available()
+    assert {r.term for r in refresh().dictionary().collect()} == {"best", "therapy"}
+    wh.write_load(raw("therapy therapy", "one more file"), "imr_raw", 1)  # repeated with more rows
+    wh.commit(1)
+    refresh().run_available()
+    refresh().run_available()
+    rebuilt = search.dictionary(search.postings(wh.read("imr_raw")))
+    key = lambda df: sorted(tuple(r) for r in df.select("term", "df", "cf").collect())
+    assert key(refresh().dictionary()) == key(rebuilt) and ("therapy", 2, 3) in key(rebuilt)
 
+
+def test_ingest_loads_each_file_once_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="reviewstar-stream-")
     landing, target, ckpt = (os.path.join(root, p) for p in ("landing", "raw", "ckpt"))
     os.makedirs(landing)

@@ -7,10 +7,14 @@ characters other than ``.``, ``!``, ``?`` and newline, followed by any sentence
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# The same for Python's own expressions, which lack the classes: word characters but the underscore.
+TOKEN = re.compile(r"[^\W_]+")
 SENTENCE_PATTERN = r"[^.!?\n]+[.!?]*"
 
 # A token right after one of these words has its sentiment weight negated.

@@ -27,15 +27,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewstar.functions.text import MIN_SUMMARY_TOKEN_LENGTH, NEGATION_WORDS, SENTENCE_PATTERN
+from reviewstar.functions.text import MIN_SUMMARY_TOKEN_LENGTH, NEGATION_WORDS, SENTENCE_PATTERN, TOKEN
 
 SUMMARY_SENTENCES = 2
 SENTIMENT_DAMPING = 15.0
 # Most terms that a lexicon may have, since every task holds all of it.
 LEXICON_LIMIT = 200_000
 
-# Letters and digits of any script: word characters without the underscore.
-_TOKEN = re.compile(r"[^\W_]+")
 _SENTENCE = re.compile(SENTENCE_PATTERN)
 ENRICHMENT = T.StructType([T.StructField("sentiment", T.DoubleType()), T.StructField("summary", T.StringType())])
 
@@ -60,7 +58,7 @@ def summary(text: str, tokens: list[str]) -> str:
     found = sentences(text)
 
     def score(sentence: str) -> float:
-        long = [counts[t] for t in _TOKEN.findall(sentence.lower()) if len(t) >= MIN_SUMMARY_TOKEN_LENGTH]
+        long = [counts[t] for t in TOKEN.findall(sentence.lower()) if len(t) >= MIN_SUMMARY_TOKEN_LENGTH]
         return sum(long) / len(long) if long else 0.0
 
     best = sorted(sorted(range(len(found)), key=lambda i: -score(found[i]))[:SUMMARY_SENTENCES])
@@ -83,7 +81,7 @@ def enrichment(text: Column, weights: Mapping[str, int]) -> Column:
         scores, summaries = [], []
         for value in texts:
             text = value.as_py()
-            tokens = _TOKEN.findall(text.lower()) if text is not None else []
+            tokens = TOKEN.findall(text.lower()) if text is not None else []
             scores.append(None if text is None else sentiment(tokens, weights))
             summaries.append(None if text is None else summary(text, tokens))
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(summaries, pa.string())], ["sentiment", "summary"])

@@ -24,10 +24,16 @@ its own ranks through windows partitioned by request.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reviewstar.functions.text import has_and_operator, tokens, without_and_operator
+from reviewstar.functions.text import TOKEN, has_and_operator, tokens, without_and_operator
 from reviewstar.operators.joins import lookup_join
 from reviewstar.sources.tables import shared_root
 
@@ -37,11 +43,20 @@ FUSION_K = 60
 MIN_FUSION_DEPTH = 100
 DEFAULT_LIMIT = 10
 
+# Folders that each load's postings are cut into by term.
+TERM_BUCKETS = 32
+
 # Attributes a request may filter on, by their request name, and the columns holding them.
 FILTER_ATTRIBUTES = {"Diagnosis_Category": "diagnosis_category", "Report_Year": "report_year"}
 # Columns a request may ask for, by their request name.
 RESULT_COLUMNS = {"Findings": "findings", "Diagnosis_Category": "diagnosis_category", "Report_Year": "report_year"}
 
+TERM_COUNTS = T.StructType([
+    T.StructField("dl", T.LongType()),
+    T.StructField("dnorm", T.DoubleType()),
+    T.StructField("terms", T.ArrayType(T.StructType([T.StructField("term", T.StringType()), T.StructField("tf", T.LongType())]))),
+])
+
 DOC_KEY = ["load_id", "row_id"]
 HIT_ORDER_TIES = ["reference_id", "findings", "diagnosis_category", "report_year"]
 
@@ -60,27 +75,42 @@ def documents(raw: DataFrame) -> DataFrame:
     )
 
 
+def term_bucket(term: Column | str) -> Column:
+    """The folder that a term's postings lie in."""
+    return F.pmod(F.hash(term), F.lit(TERM_BUCKETS))
+
+
+def of_terms(post: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Postings in the buckets of the wanted terms, so that a search reads no others."""
+    buckets = [row[0] for row in wanted.select(term_bucket("term")).distinct().collect()]  # at most TERM_BUCKETS
+    return post.where(F.col("term_bucket").isin(buckets))
+
+
+@F.arrow_udf(TERM_COUNTS)
+def _term_counts(texts: pa.Array) -> pa.Array:
+    """Length, norm and term counts of each text's lower-cased tokens."""
+    counts = [Counter(TOKEN.findall((t.as_py() or "").lower())) for t in texts]
+    ends = list(accumulate(map(len, counts), initial=0))
+    entries = pa.StructArray.from_arrays(
+        [pa.array([t for c in counts for t in c], pa.string()), pa.array([n for c in counts for n in c.values()], pa.int64())], ["term", "tf"])
+    return pa.StructArray.from_arrays([
+        pa.array([c.total() for c in counts], pa.int64()),
+        pa.array([math.sqrt(sum((1 + math.log(n)) ** 2 for n in c.values())) for c in counts], pa.float64()),
+        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries),
+    ], ["dl", "dnorm", "terms"])
+
+
 def postings(raw: DataFrame) -> DataFrame:
     """One row per (document, term) with ``tf``, the document length ``dl`` and norm ``dnorm``.
 
-    Term counts are a grouped count of the exploded tokens (partially aggregated before the
-    shuffle); the per-document length and norm come from a second, much smaller aggregate. The
-    filter attributes are joined on last, so the findings text never enters a shuffle.
+    ``term_bucket`` groups terms for storage. A text is counted where its row is, so nothing is
+    shuffled before the postings are written.
     """
     docs = raw.where(F.col("findings").isNotNull())
-    tf = (
-        docs.select(*DOC_KEY, F.explode(tokens("findings")).alias("term"))
-        .groupBy(*DOC_KEY, "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
-    norms = tf.groupBy(*DOC_KEY).agg(
-        F.sum("tf").alias("dl"),
-        F.sqrt(F.sum(F.pow(1 + F.log(F.col("tf").cast("double")), 2))).alias("dnorm"),
-    )
-    attrs = docs.select(*DOC_KEY, "reference_id", "diagnosis_category", "report_year")
-    return tf.join(norms, DOC_KEY).join(attrs, DOC_KEY).select(
-        *DOC_KEY, "term", "tf", "dl", "dnorm", "reference_id", "diagnosis_category", "report_year"
-    )
+    attrs = ["reference_id", "diagnosis_category", "report_year"]
+    counted = docs.select(*DOC_KEY, *attrs, _term_counts("findings").alias("counts"))
+    each = counted.select(*DOC_KEY, *attrs, "counts.dl", "counts.dnorm", F.explode("counts.terms").alias("entry"))
+    return each.select(*DOC_KEY, term_bucket("entry.term").alias("term_bucket"), "entry.term", "entry.tf", "dl", "dnorm", *attrs)
 
 
 def dictionary(post: DataFrame) -> DataFrame:
@@ -119,6 +149,7 @@ def search(post: DataFrame, docs: DataFrame, requests: DataFrame) -> DataFrame:
     reqs = requests.withColumn("qtokens", _query_tokens(requests)).withColumn("n_terms", F.size("qtokens"))
     qterms = reqs.select("request_id", F.explode("qtokens").alias("term"))
     wanted = qterms.select("term").distinct()
+    post = of_terms(post, wanted)
     term_df = lookup_join(post.select("term"), wanted, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     # Materialized once (one pass over the postings); later size checks and joins reuse it.

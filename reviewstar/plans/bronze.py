@@ -11,8 +11,7 @@ from reviewstar.plans.common import staged_delta
 from reviewstar.sources import landing
 from reviewstar.sources.tables import Warehouse
 
-NO_ENRICHMENT = loads.Stages(enrich=False, fact=False, index=False, reports=False, checks=False)
-RAW_ONLY = loads.Stages(fact=False, index=False, reports=False, checks=False)
+RAW_ONLY = loads.Stages(dimensions=False, fact=False, index=False, reports=False, checks=False)
 
 
 def bronze_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def enrich_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after a delta append and enrichment of the rows still pending."""
-    wh, src = one_delta_load(spark, data_dir, loads.Stages(fact=False, index=False, reports=False, checks=False), "pending")
+    wh, src = one_delta_load(spark, data_dir, loads.Stages(dimensions=False, fact=False, index=False, reports=False, checks=False), "pending")
     return wh.read("imr_raw").select("reference_id", "findings", "file_name", "sentiment", "summary")
 
 

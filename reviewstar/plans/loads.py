@@ -28,9 +28,10 @@ REPORT_TABLES = tuple(r.table for r in reports.REPORTS)
 
 @dataclass(frozen=True)
 class Stages:
-    """Which optional stages a load runs (raw rows and the star always run)."""
+    """Which stages a load runs after it has written the raw rows. The fact needs the dimensions."""
 
     enrich: bool = True
+    dimensions: bool = True
     fact: bool = True
     index: bool = True
     reports: bool = True
@@ -70,7 +71,7 @@ def read_dimensions(wh: Warehouse, through: int) -> dict[str, DataFrame]:
 
 
 def _write_index(wh: Warehouse, raw_load: DataFrame, load_id: int) -> None:
-    wh.write_load(search.postings(raw_load), "postings", load_id, sort_within=["term"])
+    wh.write_load(search.postings(raw_load), "postings", load_id, sort_within=["term"], partition_by="term_bucket")
     wh.write_load(search.documents(raw_load), "documents", load_id, sort_within=search.DOC_KEY)
 
 
@@ -109,8 +110,9 @@ def initial_load(wh: Warehouse, cases: DataFrame, lexicon: DataFrame, stages: St
     raw = land_initial(wh, cases, lexicon if stages.enrich else None)
     if stages.index:
         _write_index(wh, raw, load_id)
-    for spec in dims_mod.ALL_DIMENSIONS:
-        write_star(wh, dims_mod.build_dimension(spec, raw), spec.table, load_id)
+    if stages.dimensions:
+        for spec in dims_mod.ALL_DIMENSIONS:
+            write_star(wh, dims_mod.build_dimension(spec, raw), spec.table, load_id)
     if stages.fact:
         write_star(wh, fact_mod.build_fact(raw, read_dimensions(wh, load_id)), "fact_imr", load_id)
     if stages.reports:
@@ -156,9 +158,10 @@ def delta_load(wh: Warehouse, lines: DataFrame, lexicon: DataFrame, stages: Stag
     new_raw = wh.read_load("imr_raw", load_id)
     if stages.index:
         _write_index(wh, new_raw, load_id)
-    for spec in dims_mod.ALL_DIMENSIONS:
-        grown = dims_mod.grow_dimension(spec, wh.read(spec.table, before), new_raw)
-        write_star(wh, grown, spec.table, load_id)
+    if stages.dimensions:
+        for spec in dims_mod.ALL_DIMENSIONS:
+            grown = dims_mod.grow_dimension(spec, wh.read(spec.table, before), new_raw)
+            write_star(wh, grown, spec.table, load_id)
     if stages.fact:
         fact_before = wh.read("fact_imr", before)
         appended = fact_mod.build_fact(fact_mod.new_cases(new_raw, fact_before), read_dimensions(wh, load_id))

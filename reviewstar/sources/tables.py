@@ -89,11 +89,17 @@ class Warehouse:
 
     # ---- loads -------------------------------------------------------------------------
 
-    def write_load(self, df: DataFrame, table: str, load_id: int, sort_within: Iterable[str] = ()) -> None:
-        """Write one load's rows of an insert-only table; repeating the load rewrites them."""
-        cols = list(sort_within)
-        out = df.sortWithinPartitions(*cols) if cols else df
-        out.write.mode("overwrite").parquet(f"{self.path(table)}/load_id={load_id}")
+    def write_load(self, df: DataFrame, table: str, load_id: int, sort_within: Iterable[str] = (), partition_by: str | None = None) -> None:
+        """Write one load's rows of an insert-only table; repeating the load rewrites them.
+
+        Rows are cut into a folder for each value of ``partition_by``, which readers can skip.
+        """
+        cols = [c for c in (partition_by, *sort_within) if c]
+        out = df.repartition(partition_by) if partition_by else df
+        out = out.sortWithinPartitions(*cols) if cols else out
+        writer = out.write.mode("overwrite")
+        writer = writer.partitionBy(partition_by) if partition_by else writer
+        writer.parquet(f"{self.path(table)}/load_id={load_id}")
 
     def write_loads(self, df: DataFrame, table: str) -> None:
         """Write the rows of several loads at once, each into the partition of its ``load_id``."""

@@ -6,6 +6,7 @@ import regex
 from pyspark.sql import functions as F
 
 from reviewstar.operators import search
+from reviewstar.sources.tables import Warehouse
 
 
 def brute_tokens(text):
@@ -166,3 +167,14 @@ def test_response_round_trip(spark):
     assert [(r.position, r.findings, r.report_year, r.diagnosis_category, r.text_match) for r in flat] == [
         (r.rank - 1, r.findings, r.report_year, r.diagnosis_category, r.text_match) for r in shown
     ]
+
+
+def test_search_reads_only_the_buckets_of_its_terms(spark, tmp_path):
+    post, _ = _frames(spark)
+    wh = Warehouse(spark, str(tmp_path))
+    wh.write_load(post.drop("load_id"), "postings", 0, sort_within=["term"], partition_by="term_bucket")
+    stored = search.of_terms(wh.read_load("postings", 0), spark.createDataFrame([("therapy",)], "term string"))
+    assert stored.where("term = 'therapy'").count() == 4
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters:"):].split("]")[0]
+    assert "term_bucket" in filters

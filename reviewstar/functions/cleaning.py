@@ -52,6 +52,11 @@ def year_number(c: Column | str) -> Column:
     )
 
 
+def is_year_number(c: Column | str) -> Column:
+    """True when a non-NULL year is an integer, white space around it ignored."""
+    return F.regexp_replace(_col(c), _OUTER_WHITE_SPACE, "").rlike(_INTEGER_TEXT)
+
+
 def is_year_text(c: Column | str) -> Column:
     """True when a non-NULL year is digits with optional surrounding white space."""
     return _col(c).rlike(r"^\s*[0-9]+\s*$")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewstar.operators import quality
+from reviewstar.operators import quality, reports
 from reviewstar.plans import loads
 from reviewstar.sources import landing
 from reviewstar.sources.tables import Warehouse
@@ -29,28 +29,50 @@ def table_sizes(wh: Warehouse) -> DataFrame:
     return quality.row_counts(parts)
 
 
-def run_initial_build(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Warehouse:
-    """First run: raw, enrichment, index, star, reports and checks from the historical file.
+def load_history(warehouse: Warehouse, cases: DataFrame, lexicon: DataFrame, stages: loads.Stages = loads.ALL_STAGES) -> None:
+    """First run: raw, enrichment, index, star, reports and checks from the historical cases.
 
-    Repeating it after a stop overwrites the partial load with the same rows.
+    ``cases`` come from :func:`landing.read_case_csv` or :func:`landing.read_case_file`. Repeating it
+    after a stop overwrites the partial load with the same rows; once committed it changes nothing.
     """
     if warehouse.last_committed() < 0:
-        cases = landing.read_case_file(spark, data_dir)
-        loads.initial_load(warehouse, cases, landing.read_lexicon(spark, data_dir))
-    return warehouse
+        loads.initial_load(warehouse, cases, lexicon, stages)
 
 
-def run_incremental_build(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Warehouse:
+def load_new_files(warehouse: Warehouse, deliveries: DataFrame, lexicon: DataFrame, stages: loads.Stages = loads.ALL_STAGES) -> None:
     """Later run: every delta file not loaded before (first delivery each) as one load.
 
-    A run with no new files changes nothing.
+    ``deliveries`` come from :func:`landing.read_delivery_csv` or :func:`landing.read_deliveries`. A run
+    with no new files changes nothing.
     """
-    pending = loads.pending_deliveries(warehouse, landing.read_deliveries(spark, data_dir))
+    pending = loads.pending_deliveries(warehouse, deliveries)
     if pending.limit(1).count() > 0:
-        loads.delta_load(warehouse, pending, landing.read_lexicon(spark, data_dir))
+        loads.delta_load(warehouse, pending, lexicon, stages)
+
+
+def run_initial_build(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Warehouse:
+    """:func:`load_history` from a folder of landing tables."""
+    load_history(warehouse, landing.read_case_file(spark, data_dir), landing.read_lexicon(spark, data_dir))
+    return warehouse
+
+
+def run_incremental_build(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Warehouse:
+    """:func:`load_new_files` from a folder of landing tables."""
+    load_new_files(warehouse, landing.read_deliveries(spark, data_dir), landing.read_lexicon(spark, data_dir))
     return warehouse
 
 
+def reports_from_csv(warehouse: Warehouse, history: str, new_files: str, lexicon: DataFrame) -> DataFrame:
+    """The three reports, stacked, after loading a folder of historical and one of new CSV files.
+
+    Years that can't be read count as missing.
+    """
+    stages = loads.Stages(index=False, checks=False, unreadable_years_missing=True)
+    load_history(warehouse, landing.read_case_csv(warehouse.spark, history), lexicon, stages)
+    load_new_files(warehouse, landing.read_delivery_csv(warehouse.spark, new_files), lexicon, stages)
+    return reports.stacked_reports({t: warehouse.read_snapshot(t) for t in loads.REPORT_TABLES})
+
+
 def initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first build into a new warehouse and report each table's size."""
     wh = run_initial_build(spark, data_dir, Warehouse.fresh(spark, "initial"))

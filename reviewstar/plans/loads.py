@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewstar.functions.cleaning import is_year_number
 from reviewstar.operators import dimensions as dims_mod
 from reviewstar.operators import fact as fact_mod
 from reviewstar.operators import quality, reports, search
@@ -36,6 +37,9 @@ class Stages:
     index: bool = True
     reports: bool = True
     checks: bool = True
+    # A year that is no integer fails the load, unless it is to count as missing. Its row then stays in
+    # the raw layer, goes to the table ``unreadable_years``, and enters neither dimension nor fact.
+    unreadable_years_missing: bool = False
 
 
 ALL_STAGES = Stages()
@@ -61,6 +65,15 @@ def landed_rows(cases: DataFrame) -> DataFrame:
     )
 
 
+def star_rows(wh: Warehouse, raw: DataFrame, load_id: int, stages: Stages) -> DataFrame:
+    """A load's raw rows as the star reads them."""
+    if not stages.unreadable_years_missing:
+        return raw
+    unreadable = F.col("report_year").isNotNull() & ~is_year_number("report_year")
+    wh.write_load(raw.where(unreadable).drop("load_id"), "unreadable_years", load_id)
+    return raw.withColumn("report_year", F.when(~unreadable, F.col("report_year")))
+
+
 def write_star(wh: Warehouse, df: DataFrame, table: str, load_id: int) -> None:
     """Write one load of a star table under its declared schema."""
     wh.write_load(declared(df, table), table, load_id)
@@ -110,6 +123,7 @@ def initial_load(wh: Warehouse, cases: DataFrame, lexicon: DataFrame, stages: St
     raw = land_initial(wh, cases, lexicon if stages.enrich else None)
     if stages.index:
         _write_index(wh, raw, load_id)
+    raw = star_rows(wh, raw, load_id, stages)
     if stages.dimensions:
         for spec in dims_mod.ALL_DIMENSIONS:
             write_star(wh, dims_mod.build_dimension(spec, raw), spec.table, load_id)
@@ -158,6 +172,7 @@ def delta_load(wh: Warehouse, lines: DataFrame, lexicon: DataFrame, stages: Stag
     new_raw = wh.read_load("imr_raw", load_id)
     if stages.index:
         _write_index(wh, new_raw, load_id)
+    new_raw = star_rows(wh, new_raw, load_id, stages)
     if stages.dimensions:
         for spec in dims_mod.ALL_DIMENSIONS:
             grown = dims_mod.grow_dimension(spec, wh.read(spec.table, before), new_raw)

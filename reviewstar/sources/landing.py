@@ -67,6 +67,16 @@ def read_case_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: b
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
 
+def read_delivery_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True) -> DataFrame:
+    """Delta CSV files as delivered lines: the path is the file name, the file's time its arrival."""
+    lines = read_case_csv(spark, paths, multi_line)
+    return lines.select(
+        *CASE_COLUMNS,
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+
+
 def cases_by_position(df: DataFrame) -> DataFrame:
     """Name the first eleven columns of a landing frame by position, all as strings."""
     cols = df.columns[: len(CASE_COLUMNS)]

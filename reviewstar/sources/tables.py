@@ -25,6 +25,7 @@ LAYER_OF = {
     "imr_raw": "bronze",
     "imr_raw_staged": "bronze",
     "quarantine": "bronze",
+    "unreadable_years": "bronze",
     "dim_diagnosis": "silver",
     "dim_treatment": "silver",
     "dim_patient": "silver",

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewstar.functions.text import TOKEN, has_and_operator, tokens, without_and_operator
+from reviewstar.functions.text import SENTENCE_PATTERN, TOKEN, has_and_operator, tokens, without_and_operator
 from reviewstar.operators.joins import lookup_join
 from reviewstar.sources.tables import shared_root
 
@@ -314,6 +314,21 @@ def hits_with_columns(hits: DataFrame, accepted: DataFrame) -> DataFrame:
     return joined.select("request_id", "rank", "reference_id", *out, "cosine_similarity", "text_match")
 
 
+def hit_context(hits: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each hit the sentence of its findings that holds most distinct query words, the first on ties."""
+    asked = requests.select("request_id", _query_tokens(requests).alias("asked"))
+
+    def candidate(text: Column, place: Column) -> Column:
+        sentence = F.regexp_replace(text, r"^\s+|\s+$", "")
+        matched = F.size(F.array_intersect(tokens(sentence), F.col("asked")))
+        return F.struct(matched.alias("matched"), (-place).alias("before"), sentence.alias("sentence"))
+
+    found = F.regexp_extract_all("findings", F.lit(SENTENCE_PATTERN), 0)
+    best = F.array_max(F.filter(F.transform(found, candidate), lambda s: s.sentence != ""))
+    return hits.join(asked, "request_id").withColumn("best", best).select(
+        "request_id", "rank", "reference_id", "best.sentence", F.col("best.matched").alias("matched_tokens"), F.size("asked").alias("query_tokens"))
+
+
 def responses(hits: DataFrame, accepted: DataFrame) -> DataFrame:
     """One JSON response per accepted request: ``{"results": [...]}`` in rank order.
 

@@ -48,9 +48,18 @@ def delta_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offending raw rows counted per rule and case id; offending rows are also quarantined."""
+    return quality.rule_counts(_quarantined(spark, data_dir))
+
+
+def quarantine_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarantined raw row in full, under each rule that it breaks."""
+    return _quarantined(spark, data_dir).select(F.explode("rules").alias("rule"), *landing.CASE_COLUMNS)
+
+
+def _quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table of a fresh load of the historical file."""
     wh = Warehouse.fresh(spark, "validate")
     raw = loads.land_initial(wh, landing.read_case_file(spark, data_dir))
-    violations = quality.raw_rule_violations(raw.drop("load_id"))
-    wh.write_load(violations, "quarantine", 0)
+    wh.write_load(quality.raw_rule_violations(raw.drop("load_id")), "quarantine", 0)
     wh.commit(0)
-    return quality.rule_counts(wh.read("quarantine"))
+    return wh.read("quarantine")

@@ -32,9 +32,9 @@ def frame(spark, texts):
 def test_repeated_passages(spark):
     texts = random_texts(1)
     split = [SPACED.findall(t or "") for t in texts]
-    for length in (1, 2, 7, 12):
+    for length, shortest in ((1, 1), (2, 10), (7, 2), (12, 2), (12, 6), (30, 10)):
         count = Counter(tuple(w[k : k + length]) for w in split for k in range(len(w) - length + 1))
-        got = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(frame(spark, texts), length).collect()}
+        got = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(frame(spark, texts), length, shortest).collect()}
         for i, w in enumerate(split):
             gone = {k + j for k in range(len(w) - length + 1) if count[tuple(w[k : k + length])] > 1 for j in range(length)}
             kept = " ".join(x for k, x in enumerate(w) if k not in gone)

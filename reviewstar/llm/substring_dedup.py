@@ -215,8 +215,9 @@ def remove_repeated_passages(
             break
     cut = left.join(_repeated(counted), "key").select("key", _removed(F.col("text"), F.col("repeated"), length).alias("kept")).select("key", "kept.*")
 
-    copies = (first.where(F.col("n_words") >= length).groupBy("key", "sha256").count().where("count > 1")
-              .select("key", "sha256", F.lit(True).alias("copied")))
+    # Stored, so that the join below is free to split the rows of a text with very many copies.
+    copies = stored(first.where(F.col("n_words") >= length).groupBy("key", "sha256").count().where("count > 1")
+                    .select("key", "sha256", F.lit(True).alias("copied")))
     nothing = F.lit(hashlib.sha256(b"").hexdigest())
     return first.join(copies, ["key", "sha256"], "left").join(stored(cut), ["key", "n_words"], "left").select(
         F.col("id").alias(id_col), "n_words",

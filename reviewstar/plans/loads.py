@@ -8,7 +8,10 @@ load id (the last committed id plus one), recomputes the same rows and overwrite
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,23 +87,34 @@ def read_dimensions(wh: Warehouse, through: int) -> dict[str, DataFrame]:
 
 
 def _write_index(wh: Warehouse, raw_load: DataFrame, load_id: int) -> None:
-    wh.write_load(search.postings(raw_load), "postings", load_id, sort_within=["term"], partition_by="term_bucket")
-    wh.write_load(search.documents(raw_load), "documents", load_id, sort_within=search.DOC_KEY)
+    _at_once(lambda write: write(), [
+        lambda: wh.write_load(search.postings(raw_load), "postings", load_id, sort_within=["term"], partition_by="term_bucket"),
+        lambda: wh.write_load(search.documents(raw_load), "documents", load_id, sort_within=search.DOC_KEY),
+    ])
+
+
+def _at_once(write: Callable[[Any], None], parts: Iterable[Any]) -> None:
+    """Write tables that don't depend on each other as jobs that share the cluster; any failure is raised."""
+    parts = list(parts)
+    with ThreadPoolExecutor(len(parts)) as pool:
+        list(pool.map(write, parts))
 
 
 def _write_reports(wh: Warehouse, load_id: int) -> None:
     fact = wh.read("fact_imr", load_id)
     dims = read_dimensions(wh, load_id)
-    for report in reports.REPORTS:
-        wh.write_load(reports.outcome_report(report, fact, dims), report.table, load_id)
+    _at_once(lambda report: wh.write_load(reports.outcome_report(report, fact, dims), report.table, load_id), reports.REPORTS)
 
 
 def _write_checks(wh: Warehouse, load_id: int) -> None:
     raw = wh.read("imr_raw", load_id)
     fact = wh.read("fact_imr", load_id)
-    wh.write_load(quality.id_uniqueness(raw), "check_id_uniqueness", load_id)
-    wh.write_load(layer_counts(wh, load_id), "check_layer_counts", load_id)
-    wh.write_load(quality.null_keys(fact), "check_null_keys", load_id)
+    checks = {
+        "check_id_uniqueness": quality.id_uniqueness(raw),
+        "check_layer_counts": layer_counts(wh, load_id),
+        "check_null_keys": quality.null_keys(fact),
+    }
+    _at_once(lambda table: wh.write_load(checks[table], table, load_id), checks)
 
 
 def layer_counts(wh: Warehouse, through: int) -> DataFrame:
@@ -125,8 +139,7 @@ def initial_load(wh: Warehouse, cases: DataFrame, lexicon: DataFrame, stages: St
         _write_index(wh, raw, load_id)
     raw = star_rows(wh, raw, load_id, stages)
     if stages.dimensions:
-        for spec in dims_mod.ALL_DIMENSIONS:
-            write_star(wh, dims_mod.build_dimension(spec, raw), spec.table, load_id)
+        _at_once(lambda spec: write_star(wh, dims_mod.build_dimension(spec, raw), spec.table, load_id), dims_mod.ALL_DIMENSIONS)
     if stages.fact:
         write_star(wh, fact_mod.build_fact(raw, read_dimensions(wh, load_id)), "fact_imr", load_id)
     if stages.reports:
@@ -174,9 +187,9 @@ def delta_load(wh: Warehouse, lines: DataFrame, lexicon: DataFrame, stages: Stag
         _write_index(wh, new_raw, load_id)
     new_raw = star_rows(wh, new_raw, load_id, stages)
     if stages.dimensions:
-        for spec in dims_mod.ALL_DIMENSIONS:
-            grown = dims_mod.grow_dimension(spec, wh.read(spec.table, before), new_raw)
-            write_star(wh, grown, spec.table, load_id)
+        _at_once(
+            lambda spec: write_star(wh, dims_mod.grow_dimension(spec, wh.read(spec.table, before), new_raw), spec.table, load_id),
+            dims_mod.ALL_DIMENSIONS)
     if stages.fact:
         fact_before = wh.read("fact_imr", before)
         appended = fact_mod.build_fact(fact_mod.new_cases(new_raw, fact_before), read_dimensions(wh, load_id))

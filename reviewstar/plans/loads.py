@@ -122,9 +122,15 @@ def layer_counts(wh: Warehouse, through: int) -> DataFrame:
     return quality.row_counts([(label, wh.read(t, through)) for label, t in names])
 
 
+def _spread(cases: DataFrame) -> DataFrame:
+    """The cases over all cores, where their files have fewer splits than that."""
+    cores = cases.sparkSession.sparkContext.defaultParallelism
+    return cases.repartition(cores) if cases.rdd.getNumPartitions() < cores else cases
+
+
 def land_initial(wh: Warehouse, cases: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
     """Write the historical file as the raw rows of load 0, enriched when a lexicon is given."""
-    raw = landed_rows(cases)
+    raw = landed_rows(_spread(cases))
     if lexicon is not None:
         raw = enrich(raw, lexicon)
     wh.write_load(raw, "imr_raw", 0)

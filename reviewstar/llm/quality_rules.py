@@ -28,8 +28,10 @@ STEPS = 4
 # What the half of a normal sample that lies closest to its centre keeps of the covariance, in as many
 # dimensions as there are statistics.
 HALF_COVARIANCE = 0.474
-# Documents whose weight the estimates for all groups have in those of one group.
+# Documents whose weight the covariance within all groups has in that of one group.
 PRIOR_ROWS = 100
+# A group whose closest half is smaller can't tell a stray document from a usual one.
+LEAST_HALF = 3
 # Squared distance beyond which a document is rejected: about one usual document in ten thousand.
 CUTOFF = 23.5
 # The statistics, with the least spread that each is granted, so that a source of very even documents
@@ -114,8 +116,11 @@ def usual_statistics(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Minimum-covariance-determinant estimates of each group, as means and Cholesky factors.
 
     ``rows`` has the transformed statistics and the columns of ``group``, without nulls. The work of a
-    step is one approximate median and one sum per group, both combined before they are shuffled. A
-    group of few documents leans on the estimates for all.
+    step is one approximate median and one sum per group, both combined before they are shuffled.
+
+    A group has a mean of its own whatever its size, as languages differ in it; only its covariance
+    leans on that within the other groups, the more the fewer documents it has. Groups of up to four
+    documents are held against the centre of all groups, with the spread between groups added.
     """
     names = list(LEAST_SPREAD)
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
@@ -136,13 +141,16 @@ def usual_statistics(rows: DataFrame, group: Sequence[str]) -> DataFrame:
             *(F.avg(c).alias(f"a_{i}") for i, c in enumerate(names)),
             *(F.covar_pop(names[i], names[j]).alias(f"v_{i}_{j}") for i, j in pairs),
         )
-        pooled = lambda c: F.sum(F.col("n") * F.col(c)).over(everywhere) / F.sum("n").over(everywhere)
-        leaning = lambda c: (F.col("n") * F.col(c) + PRIOR_ROWS * pooled(c)) / (F.col("n") + PRIOR_ROWS)
+        own = F.col("n") >= LEAST_HALF
+        within = lambda v: F.sum(F.col("n") * F.col(v)).over(everywhere) / F.greatest(F.sum(F.col("n") - 1).over(everywhere), F.lit(1))
+        leaning = lambda v: (F.col("n") * F.col(v) + PRIOR_ROWS * within(v)) / (F.col("n") - 1 + PRIOR_ROWS)
+        # The mean of n documents is itself off by an n-th of their covariance.
+        covariance = lambda i, j: F.when(own, leaning(f"v_{i}_{j}") * (1 + 1 / F.col("n")) / HALF_COVARIANCE).otherwise(
+            within(f"v_{i}_{j}") / HALF_COVARIANCE + F.covar_pop(f"a_{i}", f"a_{j}").over(everywhere))
         estimates = sums.select(
             *group,
-            *(leaning(f"a_{i}").alias(f"m_{i}") for i in range(len(names))),
-            *((leaning(f"v_{i}_{j}") / HALF_COVARIANCE + (LEAST_SPREAD[names[i]] ** 2 if i == j else 0)).alias(f"c_{i}_{j}")
-              for i, j in pairs),
+            *(F.when(own, F.col(f"a_{i}")).otherwise(F.avg(f"a_{i}").over(everywhere)).alias(f"m_{i}") for i in range(len(names))),
+            *((covariance(i, j) + (LEAST_SPREAD[names[i]] ** 2 if i == j else 0)).alias(f"c_{i}_{j}") for i, j in pairs),
         )
     return stored(_factor(estimates, names))
 

@@ -89,6 +89,18 @@ def test_outliers_are_rejected_and_usual_texts_kept(spark):
     assert all(kept[i] for i in range(150)) and not any(kept[i] for i in range(150, 181))
 
 
+def test_small_groups_that_differ_from_the_corpus_are_kept(spark):
+    draw = random.Random(6)
+    text = lambda low, high: " ".join(f"{draw.choice('abcdefgh') * draw.randint(low, high)}{k}" for k in range(100))
+    rows = [(text(3, 7), "en", True) for _ in range(400)]
+    for lang, n in (("ja", 30), ("zh", 8), ("th", 3)):  # written without spaces, so words are long
+        rows += [(text(12, 28), lang, True) for _ in range(n)]
+    rows += [(" ".join(f"{x}######" for x in text(12, 28).split()), "ja", False) for _ in range(5)]
+    docs = spark.createDataFrame([(i, *r[:2], "s") for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_documents(docs).collect()}
+    assert [kept[i] for i in range(len(rows))] == [r[2] for r in rows]
+
+
 def test_token_counts_are_greedy_longest_matches(spark):
     pieces = [b" a", b"ab", b" ab", b"bab", b"abc", b"c", b" cab", b"cabba", b"ba", "é".encode()]
     known = {*pieces, *(bytes([i]) for i in range(256))}

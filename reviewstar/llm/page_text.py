@@ -12,7 +12,8 @@ from __future__ import annotations
 import html
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -37,8 +38,10 @@ NOISE = {
     "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "share", "sidebar", "social",
     "sponsored", "subscribe",
 }
-# Two pages that share more of their lines are copies of one text, which tells nothing about a template.
+# Two pages that share more of their lines may be copies of one text, which tells nothing about a template.
 COPY_SHARE = 0.8
+# Words without their digits; scripts without spaces count by character.
+LETTERS = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|[^\W\d_]+")
 
 
 @dataclass
@@ -131,13 +134,33 @@ def shared_lines(a: Sequence[str], b: Sequence[str]) -> list[int]:
     return found[::-1]
 
 
+def _has_other_text(lines: Sequence[str], others: Sequence[str]) -> bool:
+    """Whether a line is more than an edited one of ``others``, such as one with another date or counter."""
+    known = [set(LETTERS.findall(line)) for line in others]
+    return any(words and all(2 * len(words & k) <= max(len(words), len(k)) for k in known)
+               for words in (set(LETTERS.findall(line)) for line in lines))
+
+
+def is_copy(a: Sequence[str], b: Sequence[str], shared: Collection[int]) -> bool:
+    """Whether two pages hold one text: without the lines that they share, one of them has no text of its own.
+
+    ``shared`` are the places in ``a`` of the shared lines. A short article in a long template shares
+    most lines with its neighbours too, but each has text of its own.
+    """
+    if len(shared) <= COPY_SHARE * len(a):
+        return False
+    common = Counter(a[i] for i in shared)
+    rest_a, rest_b = [line for i, line in enumerate(a) if i not in shared], list((Counter(b) - common).elements())
+    return not (_has_other_text(rest_a, rest_b) and _has_other_text(rest_b, rest_a))
+
+
 def without_template(page: Page, neighbours: Sequence[Page]) -> list[str]:
     """A page's lines without those shared with the first of its neighbours that is no copy of it."""
     if page.marked:
         return page.lines
     for other in neighbours:
         shared = set(shared_lines(page.lines, other.lines))
-        if len(shared) <= COPY_SHARE * len(page.lines):
+        if not is_copy(page.lines, other.lines, shared):
             return [line for i, line in enumerate(page.lines) if i not in shared]
     return page.lines
 

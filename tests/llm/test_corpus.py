@@ -80,6 +80,17 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert len(found) == table[-1][-1] and all(a[i] in rest for i in found)
 
 
+def test_short_articles_in_long_templates_lose_the_template():
+    template = [f"menu entry {chr(97 + i) * 3}" for i in range(24)]
+    page = lambda *lines: page_text.Page([*template[:12], *lines, *template[12:]], False)
+    ships, bread = ["A ship came in", "with tea on board", "and left by night", "for the north"], ["Mix flour", "add warm water", "knead it well", "bake until brown"]
+    assert page_text.without_template(page(*ships), [page(*bread)]) == ships
+    # The same article with another counter and an edited line tells nothing about the template.
+    copy = page("A ship came in", "with green tea on board", "and left by night", "for the north", "seen 12 times")
+    assert page_text.without_template(page(*ships), [copy]) == page(*ships).lines
+    assert page_text.without_template(page(*ships), [copy, page(*bread)]) == ships
+
+
 def test_page_texts(spark):
     article = (
         "<html><head><title>t</title><script>var t='</p><p>no';</script></head><body><nav><a>menu</a></nav>"

@@ -25,6 +25,14 @@ WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 # Phrases that name a license wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+# How files under the GNU General Public License state its version.
+GPL_HEADERS = (
+    "[redistribute it and or modify it] under the terms of the gnu general public license as published by the "
+    "free software foundation [either] version {version} of the license [or at your option any later version]",
+    "[redistribute it and or modify it] under the terms of the gnu general public license version {version} [only] "
+    "as published by the free software foundation",
+)
+
 # Notices by label.
 TEMPLATES = {
     "apache-2.0": ("licensed under the apache license [version] 2.0",),
@@ -35,8 +43,8 @@ TEMPLATES = {
     "cc-by-nc-4.0": ("licensed under [the] [creative commons] cc by nc 4.0 [international] [license]",),
     "cc-by-4.0": ("licensed under [the] [creative commons] cc by 4.0 [international] [license]",),
     "copyright": ("copyright [c] [©] {6} all rights reserved",),
-    "gpl-3.0": ("licensed under the gnu general public license [version] [v] 3",),
-    "gpl-2.0": ("licensed under the gnu general public license [version] [v] 2",),
+    "gpl-3.0": ("licensed under the gnu general public license [version] [v] 3", *(h.format(version=3) for h in GPL_HEADERS)),
+    "gpl-2.0": ("licensed under the gnu general public license [version] [v] 2", *(h.format(version=2) for h in GPL_HEADERS)),
     "mit": (
         "[released] under the [terms of the] mit license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and "

@@ -146,3 +146,14 @@ def test_template_regions():
         assert automaton.end_of_match(text.encode().split(), 0) == len(text.split())
     for text in ("start a b c end", "start", "end", "very end"):
         assert automaton.end_of_match(text.encode().split(), 0) is None
+
+
+def test_standard_file_headers_name_the_gpl_version():
+    matcher = license_scan.LicenseMatcher(license_scan.PHRASES, license_scan.TEMPLATES)
+    header = (
+        "This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public "
+        "License as published by\n * the Free Software Foundation, either version {} of the License, or\n * (at your option) any later version."
+    )
+    only = "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"
+    labels = [matcher.scan(t)["labels"] for t in (header.format(3), header.format(2), only, header.format(4))]
+    assert labels == [["gpl", "gpl-3.0"], ["gpl", "gpl-2.0"], ["gpl", "gpl-2.0"], ["gpl"]]

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewstar.llm import decontamination, license_scan, near_duplicates, page_text, quality_classifier, quality_rules, secret_scan, source_mixing, substring_dedup, token_counts
+from reviewstar.llm import (
+    decontamination, hard_negatives, license_scan, near_duplicates, page_text, quality_classifier, quality_rules, secret_scan,
+    source_mixing, substring_dedup, token_counts, vector_codes,
+)
+from reviewstar.operators.joins import lookup_join
 
 # Documents that score lower are rejected.
 ACCEPTED_SCORE = 0.7
@@ -103,3 +109,19 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-byte code of every embedding, and how much is lost by it."""
+    coded, codebooks = vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "its_label")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return lookup_join(coded, by_label, F.col("label").eqNullSafe(F.col("its_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, with each seventh embedding's label moved on by one."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(embeddings.withColumn("label", moved), "vec_id % 50 = 0")

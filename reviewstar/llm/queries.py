@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewstar.llm import (
-    decontamination, hard_negatives, license_scan, near_duplicates, page_text, quality_classifier, quality_rules, secret_scan,
+    decontamination, exact_duplicates, hard_negatives, license_scan, near_duplicates, page_text, quality_classifier, quality_rules, secret_scan,
     source_mixing, substring_dedup, token_counts, vector_codes,
 )
 from reviewstar.operators.joins import lookup_join
@@ -125,3 +125,8 @@ def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = _table(spark, data_dir, "embeddings")
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine_hard_negatives(embeddings.withColumn("label", moved), "vec_id % 50 = 0")
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that is kept of all documents with its text."""
+    return exact_duplicates.find_copies(_table(spark, data_dir, "documents"))

@@ -72,9 +72,15 @@ def documents(raw: DataFrame) -> DataFrame:
         "diagnosis_category",
         "report_year",
         "findings",
+        *origin(raw),
     )
 
 
+def origin(raw: DataFrame) -> list[str]:
+    """The column that names a row's landing file, if there is one: corrections go by it."""
+    return [c for c in ("file_name",) if c in raw.columns]
+
+
 def term_bucket(term: Column | str) -> Column:
     """The folder that a term's postings lie in."""
     return F.pmod(F.hash(term), F.lit(TERM_BUCKETS))
@@ -87,7 +93,7 @@ def of_terms(post: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 @F.arrow_udf(TERM_COUNTS)
-def _term_counts(texts: pa.Array) -> pa.Array:
+def term_counts(texts: pa.Array) -> pa.Array:
     """Length, norm and term counts of each text's lower-cased tokens."""
     counts = [Counter(TOKEN.findall((t.as_py() or "").lower())) for t in texts]
     ends = list(accumulate(map(len, counts), initial=0))
@@ -107,12 +113,17 @@ def postings(raw: DataFrame) -> DataFrame:
     shuffled before the postings are written.
     """
     docs = raw.where(F.col("findings").isNotNull())
-    attrs = ["reference_id", "diagnosis_category", "report_year"]
-    counted = docs.select(*DOC_KEY, *attrs, _term_counts("findings").alias("counts"))
+    attrs = ["reference_id", "diagnosis_category", "report_year", *origin(raw)]
+    counted = docs.select(*DOC_KEY, *attrs, term_counts("findings").alias("counts"))
     each = counted.select(*DOC_KEY, *attrs, "counts.dl", "counts.dnorm", F.explode("counts.terms").alias("entry"))
     return each.select(*DOC_KEY, term_bucket("entry.term").alias("term_bucket"), "entry.term", "entry.tf", "dl", "dnorm", *attrs)
 
 
+def inverse_frequency(n_docs: Column, df: Column) -> Column:
+    """Weight of a term that ``df`` of ``n_docs`` documents hold."""
+    return F.log(1 + (n_docs - df + 0.5) / (df + 0.5))
+
+
 def dictionary(post: DataFrame) -> DataFrame:
     """``term``, ``df`` (documents holding it), ``cf`` (total occurrences)."""
     return post.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))
@@ -151,7 +162,7 @@ def search(post: DataFrame, docs: DataFrame, requests: DataFrame) -> DataFrame:
     wanted = qterms.select("term").distinct()
     post = of_terms(post, wanted)
     term_df = lookup_join(post.select("term"), wanted, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    idf = inverse_frequency(F.lit(n_docs), F.col("df"))
     # Materialized once (one pass over the postings); later size checks and joins reuse it.
     weighted = lookup_join(qterms, term_df, "term").withColumn("idf", idf).checkpoint()
     qnorm = weighted.groupBy("request_id").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("qnorm"))

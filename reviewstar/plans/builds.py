@@ -50,6 +50,16 @@ def load_new_files(warehouse: Warehouse, deliveries: DataFrame, lexicon: DataFra
         loads.delta_load(warehouse, pending, lexicon, stages)
 
 
+def correct_files(warehouse: Warehouse, deliveries: DataFrame, lexicon: DataFrame, stages: loads.Stages = loads.ALL_STAGES) -> None:
+    """Replace the rows of loaded files that were delivered again by their latest delivery, in every layer.
+
+    A stopped run is repeated by running it again; a run without newer deliveries changes nothing.
+    """
+    corrected = loads.corrected_deliveries(warehouse, deliveries)
+    if not corrected.isEmpty():
+        loads.delta_load(warehouse, corrected, lexicon, stages, corrects=True)
+
+
 def run_initial_build(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Warehouse:
     """:func:`load_history` from a folder of landing tables."""
     load_history(warehouse, landing.read_case_file(spark, data_dir), landing.read_lexicon(spark, data_dir))
@@ -73,6 +83,14 @@ def reports_from_csv(warehouse: Warehouse, history: str, new_files: str, lexicon
     return reports.stacked_reports({t: warehouse.read_snapshot(t) for t in loads.REPORT_TABLES})
 
 
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three reports, stacked, after both builds and the correction of files that were delivered again."""
+    wh = run_initial_build(spark, data_dir, Warehouse.fresh(spark, "corrections"))
+    run_incremental_build(spark, data_dir, wh)
+    correct_files(wh, landing.read_deliveries(spark, data_dir), landing.read_lexicon(spark, data_dir))
+    return reports.stacked_reports({t: wh.read_snapshot(t) for t in loads.REPORT_TABLES})
+
+
 def initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first build into a new warehouse and report each table's size."""
     wh = run_initial_build(spark, data_dir, Warehouse.fresh(spark, "initial"))

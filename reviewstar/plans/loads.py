@@ -21,6 +21,7 @@ from reviewstar.operators import dimensions as dims_mod
 from reviewstar.operators import fact as fact_mod
 from reviewstar.operators import quality, reports, search
 from reviewstar.operators.enrichment import enrich, enrich_pending
+from reviewstar.operators.joins import lookup_join
 from reviewstar.operators.star_schema import declared
 from reviewstar.sources.landing import CASE_COLUMNS, earliest_deliveries, with_null_tokens
 from reviewstar.sources.tables import Warehouse
@@ -78,8 +79,8 @@ def star_rows(wh: Warehouse, raw: DataFrame, load_id: int, stages: Stages) -> Da
 
 
 def write_star(wh: Warehouse, df: DataFrame, table: str, load_id: int) -> None:
-    """Write one load of a star table under its declared schema."""
-    wh.write_load(declared(df, table), table, load_id)
+    """Write one load of a star table under its declared schema; the name of a row's file is kept beside it."""
+    wh.write_load(declared(df, table, *search.origin(df)), table, load_id)
 
 
 def read_dimensions(wh: Warehouse, through: int) -> dict[str, DataFrame]:
@@ -175,14 +176,36 @@ def raw_after_append(wh: Warehouse, load_id: int) -> DataFrame:
     return wh.read("imr_raw", load_id - 1).unionByName(wh.read_load("imr_raw_staged", load_id))
 
 
-def delta_load(wh: Warehouse, lines: DataFrame, lexicon: DataFrame, stages: Stages = ALL_STAGES) -> int:
+def corrected_deliveries(wh: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """Lines of the latest delivery of each loaded file that was delivered again since."""
+    loaded = wh.loaded_files().groupBy("file_name").agg(F.max("arrived_at").alias("loaded_at"))
+    latest = deliveries.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    newer = latest.join(loaded, "file_name").where(F.col("arrived_at") > F.col("loaded_at"))
+    return deliveries.join(newer, ["file_name", "arrived_at"], "left_semi")
+
+
+def _cases_of_correction(wh: Warehouse, new_raw: DataFrame, load_id: int) -> DataFrame:
+    """Raw rows that the fact gets when this load corrects files."""
+    before = F.col("load_id") < load_id
+    staying = wh.read("fact_imr", load_id).where(before)
+    corrected = new_raw.select("file_name").distinct()
+    gone = lookup_join(wh.read("fact_imr", load_id - 1), corrected, "file_name", "left_semi").select("reference_id").distinct()
+    earlier = lookup_join(wh.read("imr_raw", load_id).where(before & (F.col("load_id") > 0)), gone, "reference_id", "left_semi")
+    first_loads = wh.loaded_files(load_id - 1).groupBy("file_name").agg(F.min("load_id").alias("first_load"))
+    return fact_mod.corrected_cases(new_raw, earlier, staying, first_loads)
+
+
+def delta_load(wh: Warehouse, lines: DataFrame, lexicon: DataFrame, stages: Stages = ALL_STAGES, corrects: bool = False) -> int:
     """Carry landing lines through every layer as one load; returns its id.
 
     ``lines`` are delivered lines (with ``file_name`` and ``arrived_at``); files already loaded
-    must be removed by the caller (see :func:`pending_deliveries`).
+    must be removed by the caller (see :func:`pending_deliveries`). If the load ``corrects`` files, its
+    lines take the place of all that earlier loads have of these files (see :func:`corrected_deliveries`).
     """
     load_id = stage_delta(wh, lines)
     before = load_id - 1
+    if corrects:
+        wh.start_correction(load_id, lines.select("file_name").distinct())
     staged = wh.read_load("imr_raw_staged", load_id).drop("load_id")
     # Only the staged rows are pending: every committed row was enriched before its commit, so
     # its sentiment is NULL only where its findings are NULL, which enrichment leaves NULL.
@@ -197,9 +220,8 @@ def delta_load(wh: Warehouse, lines: DataFrame, lexicon: DataFrame, stages: Stag
             lambda spec: write_star(wh, dims_mod.grow_dimension(spec, wh.read(spec.table, before), new_raw), spec.table, load_id),
             dims_mod.ALL_DIMENSIONS)
     if stages.fact:
-        fact_before = wh.read("fact_imr", before)
-        appended = fact_mod.build_fact(fact_mod.new_cases(new_raw, fact_before), read_dimensions(wh, load_id))
-        write_star(wh, appended, "fact_imr", load_id)
+        cases = _cases_of_correction(wh, new_raw, load_id) if corrects else fact_mod.new_cases(new_raw, wh.read("fact_imr", before))
+        write_star(wh, fact_mod.build_fact(cases, read_dimensions(wh, load_id)), "fact_imr", load_id)
     if stages.reports:
         wh.write_load(gold_totals(wh, before, "Before Load"), "gold_before", load_id)
         _write_reports(wh, load_id)

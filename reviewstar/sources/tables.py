@@ -6,6 +6,9 @@ part-way rewrites the same partition instead of adding rows twice. A load become
 its commit row is written, and readers see committed loads only. Tables rebuilt in full
 (reports) keep one snapshot per load and readers take the newest committed one.
 
+A load can correct files that earlier loads took in. Nothing is rewritten for that: rows carry the name
+of their file, and readers leave out a corrected file's rows of all loads before its last correction.
+
 The root comes from the session's ``spark.checkpoint.dir``, the shared folder a cluster names for
 lineage cuts. Only a local session without that setting gets a private folder of its own.
 """
@@ -15,11 +18,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from reviewstar.operators.joins import lookup_join
 
 LAYER_OF = {
     "imr_raw": "bronze",
@@ -47,6 +52,8 @@ LAYER_OF = {
 _COMMITS = "_commits"
 COMMIT_SCHEMA = "committed_at timestamp, load_id int"
 _LOADED_FILES = "_loaded_files"
+LOADED_FILES_SCHEMA = "file_name string, arrived_at timestamp, corrects boolean, load_id int"
+_SCHEMAS = "_schemas"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -74,6 +81,8 @@ class Warehouse:
         if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
             spark.sparkContext.setCheckpointDir(f"{self.root}/_checkpoints")  # as shared as the tables
         self._committed: int | None = None  # last committed load id seen by this writer
+        self._corrected: list[DataFrame] | None = None  # files that committed loads corrected, once read; none or one table
+        self._correcting: tuple[int, DataFrame] | None = None  # the load that corrects files now, and these
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str | None = None) -> "Warehouse":
@@ -99,7 +108,9 @@ class Warehouse:
         out = df.repartition(partition_by) if partition_by else df
         out = out.sortWithinPartitions(*cols) if cols else out
         writer = out.write.mode("overwrite")
-        writer = writer.partitionBy(partition_by) if partition_by else writer
+        if partition_by:  # without rows no file would be written that tells the columns
+            writer = writer.partitionBy(partition_by)
+            self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{self.root}/{_SCHEMAS}/{table}")
         writer.parquet(f"{self.path(table)}/load_id={load_id}")
 
     def write_loads(self, df: DataFrame, table: str) -> None:
@@ -107,19 +118,39 @@ class Warehouse:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
          .parquet(self.path(table)))
 
-    def read(self, table: str, through: int | None = None, schema: StructType | str | None = None) -> DataFrame:
-        """Rows of all committed loads up to ``through`` (default: the last committed load)."""
-        last = self.last_committed() if through is None else through
+    def _stored(self, table: str) -> DataFrame:
         try:
-            df = self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            if schema is None:
-                raise
-            return self.spark.createDataFrame([], schema).withColumn("load_id", F.lit(0)).limit(0)
-        return df.where(F.col("load_id") <= last)
+            return self.spark.read.parquet(self.path(table))
+        except AnalysisException:  # no load has had a row
+            return self.spark.read.parquet(f"{self.root}/{_SCHEMAS}/{table}").withColumn("load_id", F.lit(0))
+
+    def read(self, table: str, through: int | None = None) -> DataFrame:
+        """Rows of all committed loads up to ``through`` (default: the last committed load), as corrected by then."""
+        last = self.last_committed() if through is None else through
+        df = self._stored(table).where(F.col("load_id") <= last)
+        corrected = self._corrections(last) if "file_name" in df.columns else None
+        if corrected is None:
+            return df
+        marked = lookup_join(df, corrected, "file_name", "left")
+        return marked.where(F.col("corrected_in").isNull() | (F.col("load_id") >= F.col("corrected_in"))).select(*df.columns)
 
     def read_load(self, table: str, load_id: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(table)).where(F.col("load_id") == load_id)
+        return self._stored(table).where(F.col("load_id") == load_id)
+
+    def start_correction(self, load_id: int, file_names: DataFrame) -> None:
+        """From now on this warehouse object reads load ``load_id`` as one that replaces the rows of these files."""
+        self._correcting = load_id, file_names.select("file_name", F.lit(load_id).alias("load_id"))
+
+    def _corrections(self, through: int) -> DataFrame | None:
+        """``file_name`` and ``corrected_in``, its last correction up to load ``through``; None if there are none."""
+        if self._corrected is None:
+            found = self.loaded_files().where("corrects").select("file_name", "load_id")
+            self._corrected = [] if found.isEmpty() else [found.checkpoint()]
+        known = self._corrected + ([self._correcting[1]] if self._correcting and self._correcting[0] <= through else [])
+        if not known:
+            return None
+        found = reduce(DataFrame.unionByName, known).where(F.col("load_id") <= through)
+        return found.groupBy("file_name").agg(F.max("load_id").alias("corrected_in"))
 
     def read_snapshot(self, table: str, through: int | None = None) -> DataFrame:
         """The newest snapshot of a table rebuilt in full, as of load ``through``."""
@@ -131,11 +162,12 @@ class Warehouse:
     def commit(self, load_id: int, file_names: DataFrame | None = None) -> None:
         """Make a load visible and record the landing files it loaded."""
         if file_names is not None:
-            (file_names.select("file_name", "arrived_at").distinct()
+            corrects = self._correcting is not None and self._correcting[0] == load_id
+            (file_names.select("file_name", "arrived_at", F.lit(corrects).alias("corrects")).distinct()
              .write.mode("overwrite").parquet(f"{self.root}/{_LOADED_FILES}/load_id={load_id}"))
         marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
         marker.write.mode("overwrite").parquet(f"{self.commits_dir}/load_id={load_id}")
-        self._committed = load_id
+        self._committed, self._corrected, self._correcting = load_id, None, None
 
     def last_committed(self) -> int:
         """Id of the last committed load, or -1 when nothing is committed yet.
@@ -158,5 +190,5 @@ class Warehouse:
         try:
             df = self.spark.read.parquet(f"{self.root}/{_LOADED_FILES}")
         except AnalysisException:
-            return self.spark.createDataFrame([], "file_name string, arrived_at timestamp, load_id int")
+            return self.spark.createDataFrame([], LOADED_FILES_SCHEMA)
         return df.where(F.col("load_id") <= last)

@@ -33,10 +33,14 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0)
 
 
+# An upper-case AND that stands alone joins the parts of a query.
+AND_OPERATOR = r"(?<!\S)AND(?!\S)"
+
+
 def without_and_operator(query: Column | str) -> Column:
     """Query text with each separate upper-case word ``AND`` removed."""
-    return F.regexp_replace(_col(query), r"(?<!\S)AND(?!\S)", " ")
+    return F.regexp_replace(_col(query), AND_OPERATOR, " ")
 
 
 def has_and_operator(query: Column | str) -> Column:
-    return _col(query).rlike(r"(?<!\S)AND(?!\S)")
+    return _col(query).rlike(AND_OPERATOR)

@@ -20,12 +20,16 @@ Clarke and Buettcher, 2009). The ``n`` best fused candidates are the hits.
 
 Many requests are answered in one batch: all share one pass over the postings, and each keeps
 its own ranks through windows partitioned by request.
+
+A request can ask for the index as it stood at some time. ``N``, mean length and ``df`` then count the
+documents that were visible by then, so the scores are those of an index built at that time.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import defaultdict
+from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -54,7 +58,8 @@ RESULT_COLUMNS = {"Findings": "findings", "Diagnosis_Category": "diagnosis_categ
 TERM_COUNTS = T.StructType([
     T.StructField("dl", T.LongType()),
     T.StructField("dnorm", T.DoubleType()),
-    T.StructField("terms", T.ArrayType(T.StructType([T.StructField("term", T.StringType()), T.StructField("tf", T.LongType())]))),
+    T.StructField("terms", T.ArrayType(T.StructType([
+        T.StructField("term", T.StringType()), T.StructField("tf", T.LongType()), T.StructField("places", T.ArrayType(T.IntegerType()))]))),
 ])
 
 DOC_KEY = ["load_id", "row_id"]
@@ -64,7 +69,7 @@ HIT_ORDER_TIES = ["reference_id", "findings", "diagnosis_category", "report_year
 # ---- index ---------------------------------------------------------------------------
 
 def documents(raw: DataFrame) -> DataFrame:
-    """Rows with findings, as documents with their token count."""
+    """Rows with findings, as documents with their token count; a column ``vector`` is kept."""
     return raw.where(F.col("findings").isNotNull()).select(
         *DOC_KEY,
         F.size(tokens("findings")).alias("length"),
@@ -72,6 +77,7 @@ def documents(raw: DataFrame) -> DataFrame:
         "diagnosis_category",
         "report_year",
         "findings",
+        *(c for c in ("vector",) if c in raw.columns),
         *origin(raw),
     )
 
@@ -94,20 +100,29 @@ def of_terms(post: DataFrame, wanted: DataFrame) -> DataFrame:
 
 @F.arrow_udf(TERM_COUNTS)
 def term_counts(texts: pa.Array) -> pa.Array:
-    """Length, norm and term counts of each text's lower-cased tokens."""
-    counts = [Counter(TOKEN.findall((t.as_py() or "").lower())) for t in texts]
-    ends = list(accumulate(map(len, counts), initial=0))
-    entries = pa.StructArray.from_arrays(
-        [pa.array([t for c in counts for t in c], pa.string()), pa.array([n for c in counts for n in c.values()], pa.int64())], ["term", "tf"])
+    """Length, norm and terms of each text's lower-cased tokens, with the places where each term stands."""
+    found = []
+    for text in texts:
+        places = defaultdict(list)
+        for at, token in enumerate(TOKEN.findall((text.as_py() or "").lower())):
+            places[token].append(at)
+        found.append(places)
+    ends = list(accumulate(map(len, found), initial=0))
+    counts = [[len(at) for at in places.values()] for places in found]
+    entries = pa.StructArray.from_arrays([
+        pa.array([t for places in found for t in places], pa.string()),
+        pa.array([n for c in counts for n in c], pa.int64()),
+        pa.array([at for places in found for at in places.values()], pa.list_(pa.int32())),
+    ], ["term", "tf", "places"])
     return pa.StructArray.from_arrays([
-        pa.array([c.total() for c in counts], pa.int64()),
-        pa.array([math.sqrt(sum((1 + math.log(n)) ** 2 for n in c.values())) for c in counts], pa.float64()),
+        pa.array([sum(c) for c in counts], pa.int64()),
+        pa.array([math.sqrt(sum((1 + math.log(n)) ** 2 for n in c)) for c in counts], pa.float64()),
         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries),
     ], ["dl", "dnorm", "terms"])
 
 
 def postings(raw: DataFrame) -> DataFrame:
-    """One row per (document, term) with ``tf``, the document length ``dl`` and norm ``dnorm``.
+    """One row per (document, term) with ``tf``, its ``places``, the document length ``dl`` and norm ``dnorm``.
 
     ``term_bucket`` groups terms for storage. A text is counted where its row is, so nothing is
     shuffled before the postings are written.
@@ -116,7 +131,7 @@ def postings(raw: DataFrame) -> DataFrame:
     attrs = ["reference_id", "diagnosis_category", "report_year", *origin(raw)]
     counted = docs.select(*DOC_KEY, *attrs, term_counts("findings").alias("counts"))
     each = counted.select(*DOC_KEY, *attrs, "counts.dl", "counts.dnorm", F.explode("counts.terms").alias("entry"))
-    return each.select(*DOC_KEY, term_bucket("entry.term").alias("term_bucket"), "entry.term", "entry.tf", "dl", "dnorm", *attrs)
+    return each.select(*DOC_KEY, term_bucket("entry.term").alias("term_bucket"), "entry.*", "dl", "dnorm", *attrs)
 
 
 def inverse_frequency(n_docs: Column, df: Column) -> Column:
@@ -148,97 +163,124 @@ def search(post: DataFrame, docs: DataFrame, requests: DataFrame) -> DataFrame:
     """Hits of each request: ``request_id``, ``rank`` and the hit's attributes and scores.
 
     ``requests`` holds ``request_id``, ``query``, ``n``, ``filter_attr`` (a column name or NULL),
-    ``filter_value`` and ``require_all`` (every query token must occur).
+    ``filter_value`` and ``require_all`` (every query token must occur). With a column ``as_of`` each request
+    sees the documents whose ``visible_at`` (in postings and documents; NULL is always) isn't later, and the
+    hits carry their number as ``indexed_documents``.
     """
-    spark = requests.sparkSession
-    shared_root(spark)  # makes sure a checkpoint folder is set
-    stats = docs.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("length").alias("avgdl")).first()
-    n_docs, avgdl = int(stats["n_docs"]), float(stats["avgdl"] or 0.0)
-    if n_docs == 0:
-        return spark.createDataFrame([], HIT_SCHEMA)
+    scored = scored_documents(post, docs, requests)
+    hits = best_documents(scored, docs, deepest(requests), ("text_match", "cosine_similarity"))
+    counted = ["indexed_documents"] if "as_of" in requests.columns else []
+    return hits.select(
+        "request_id", "rank", "reference_id", "diagnosis_category", "report_year", "findings", "cosine_similarity", "text_match", *counted)
 
-    reqs = requests.withColumn("qtokens", _query_tokens(requests)).withColumn("n_terms", F.size("qtokens"))
-    qterms = reqs.select("request_id", F.explode("qtokens").alias("term"))
-    wanted = qterms.select("term").distinct()
-    post = of_terms(post, wanted)
-    term_df = lookup_join(post.select("term"), wanted, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = inverse_frequency(F.lit(n_docs), F.col("df"))
-    # Materialized once (one pass over the postings); later size checks and joins reuse it.
-    weighted = lookup_join(qterms, term_df, "term").withColumn("idf", idf).checkpoint()
-    qnorm = weighted.groupBy("request_id").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("qnorm"))
-    per_request = reqs.select("request_id", "n", "filter_attr", "filter_value", "require_all", "n_terms").join(qnorm, "request_id")
 
-    req_terms = weighted.join(per_request, "request_id")
-    passes_filter = (
+def known_by(events: DataFrame, asked: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """``keys``, ``request_id`` and, for each of ``sums``, its total over the events up to the request's time.
+
+    ``events`` have ``visible_at`` (NULL comes first), ``asked`` has ``as_of``.
+    """
+    zero = {c: F.lit(0).cast("long") for c in sums}
+    both = events.select(*keys, "visible_at", *sums, F.lit(None).cast("long").alias("request_id")).unionByName(
+        asked.withColumns(zero).select(*keys, F.col("as_of").alias("visible_at"), *sums, "request_id"))
+    until = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("visible_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumns({c: F.sum(c).over(until) for c in sums}).where(F.col("request_id").isNotNull()).drop("visible_at")
+
+
+def passes_filter() -> Column:
+    """Whether a document passes a request's filter, for rows that have the columns of both."""
+    return (
         F.col("filter_attr").isNull()
         | ((F.col("filter_attr") == "report_year") & (F.col("report_year") == F.col("filter_value")))
         | ((F.col("filter_attr") == "diagnosis_category") & (F.col("diagnosis_category") == F.col("filter_value")))
     )
-    cand = lookup_join(post, req_terms, "term").where(passes_filter)
+
+
+def scored_documents(post: DataFrame, docs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every document that a request's words and filter lead to, with both scores and the request's ``n``."""
+    shared_root(requests.sparkSession)  # makes sure a checkpoint folder is set
+    timed = "as_of" in requests.columns
+    reqs = requests.withColumn("qtokens", _query_tokens(requests)).withColumn("n_terms", F.size("qtokens"))
+    qterms = reqs.select("request_id", *(["as_of"] if timed else []), F.explode("qtokens").alias("term"))
+    wanted = qterms.select("term").distinct()
+    held = lookup_join(of_terms(post, wanted), wanted, "term", "left_semi")
+    if timed:
+        sizes = docs.groupBy("visible_at").agg(F.count("*").alias("indexed_documents"), F.sum("length").cast("long").alias("words"))
+        reqs = reqs.join(known_by(sizes, reqs, [], ["indexed_documents", "words"]), "request_id")
+        events = held.groupBy("term", "visible_at").agg(F.count("*").alias("df"))
+        found = known_by(events, qterms, ["term"], ["df"]).where("df > 0")
+    else:
+        sizes = docs.agg(F.count("*").alias("indexed_documents"), F.coalesce(F.sum("length"), F.lit(0)).alias("words")).first()
+        reqs = reqs.withColumns({c: F.lit(int(sizes[c])) for c in ("indexed_documents", "words")})
+        found = lookup_join(qterms, held.groupBy("term").agg(F.count("*").alias("df")), "term")
+    # Materialized once (one pass over the postings); later size checks and joins reuse it.
+    counted = found.select("request_id", "term", "df").join(reqs.select("request_id", "indexed_documents"), "request_id")
+    weighted = counted.select("request_id", "term", inverse_frequency(F.col("indexed_documents"), F.col("df")).alias("idf")).checkpoint()
+    qnorm = weighted.groupBy("request_id").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("qnorm"))
+    carried = ["n", "require_all", "n_terms", "indexed_documents"]
+    per_request = reqs.select("request_id", "filter_attr", "filter_value", "words", *carried, *(["as_of"] if timed else [])).join(qnorm, "request_id")
+
+    cand = lookup_join(held.drop("places"), weighted.join(per_request, "request_id"), "term").where(passes_filter())
+    if timed:
+        cand = cand.where(F.col("visible_at").isNull() | (F.col("visible_at") <= F.col("as_of")))
     tf = F.col("tf").cast("double")
-    bm25 = F.col("idf") * tf * (BM25_K1 + 1) / (tf + BM25_K1 * (1 - BM25_B + BM25_B * F.col("dl") / F.lit(avgdl)))
-    scored = (
+    average = F.col("words") / F.col("indexed_documents")
+    bm25 = F.col("idf") * tf * (BM25_K1 + 1) / (tf + BM25_K1 * (1 - BM25_B + BM25_B * F.col("dl") / average))
+    of_document = ["dnorm", "qnorm", *carried, "reference_id", "diagnosis_category", "report_year"]
+    return (
         cand.groupBy("request_id", *DOC_KEY)
         .agg(
-            F.count(F.lit(1)).alias("matched"),
+            F.count("*").alias("matched"),
             F.sum(bm25).alias("tm"),
             F.sum((1 + F.log(tf)) * F.col("idf")).alias("dot"),
-            F.first("dnorm").alias("dnorm"),
-            F.first("qnorm").alias("qnorm"),
-            F.first("n").alias("n"),
-            F.first("n_terms").alias("n_terms"),
-            F.first("require_all").alias("require_all"),
-            F.first("reference_id").alias("reference_id"),
-            F.first("diagnosis_category").alias("diagnosis_category"),
-            F.first("report_year").alias("report_year"),
+            *(F.first(c).alias(c) for c in of_document),
         )
         .where(~F.col("require_all") | (F.col("matched") == F.col("n_terms")))
         .select(
-            "request_id", *DOC_KEY, "n", "reference_id", "diagnosis_category", "report_year",
+            "request_id", *DOC_KEY, "n", "indexed_documents", "reference_id", "diagnosis_category", "report_year",
             F.round(F.col("tm"), 6).alias("text_match"),
             F.round(F.col("dot") / (F.col("dnorm") * F.col("qnorm")), 6).alias("cosine_similarity"),
         )
-        .withColumn("depth", F.greatest(F.col("n"), F.lit(MIN_FUSION_DEPTH)))
     )
 
-    max_depth = reqs.agg(F.max(F.greatest(F.col("n"), F.lit(MIN_FUSION_DEPTH)))).first()[0] or MIN_FUSION_DEPTH
+
+def deepest(requests: DataFrame) -> int:
+    """How many places the longest ranked list of any request has."""
+    return max(requests.agg(F.max("n")).first()[0] or 0, MIN_FUSION_DEPTH)
+
+
+def top_of_list(scored: DataFrame, score: str, max_depth: int) -> DataFrame:
+    """Rows that can be in a request's ranked list by ``score``, told by the score and ``reference_id`` alone.
+
+    The rank limit is a literal, so Spark keeps only the top rows of each request in every map task before the
+    shuffle, even for a request matching most cases.
+    """
+    order = Window.partitionBy("request_id").orderBy(F.desc(score), F.asc_nulls_last("reference_id"))
+    top = scored.where(F.col(score).isNotNull()).withColumn("coarse", F.rank().over(order)).where(F.col("coarse") <= max_depth)
+    return top.where(F.col("coarse") <= F.greatest(F.col("n"), F.lit(MIN_FUSION_DEPTH))).drop("coarse")
+
+
+def best_documents(scored: DataFrame, docs: DataFrame, max_depth: int, scores: tuple[str, ...]) -> DataFrame:
+    """The ``n`` best documents of each request with ``findings`` and ``rank``, its places by all ``scores`` fused.
+
+    A document without one of the scores has no place in that list.
+    """
+    scored = scored.withColumn("depth", F.greatest(F.col("n"), F.lit(MIN_FUSION_DEPTH)))
     by_request = Window.partitionBy("request_id")
-    # Coarse cut per list: rank on (score, reference_id) keeps every row that can reach depth.
-    # Each list has its own window and literal rank limit, so Spark keeps only the top rows of
-    # each request in every map task before the shuffle, even for a request matching most cases.
-    lists = []
-    for score in ("text_match", "cosine_similarity"):
-        w = by_request.orderBy(F.desc(score), F.asc_nulls_last("reference_id"))
-        top = scored.withColumn("coarse", F.rank().over(w)).where(F.col("coarse") <= max_depth)
-        lists.append(top.where(F.col("coarse") <= F.col("depth")).drop("coarse"))
-    kept = lists[0].unionByName(lists[1]).distinct().checkpoint()  # scored once, then sized and joined
+    lists = [top_of_list(scored, score, max_depth) for score in scores]
+    kept = reduce(DataFrame.unionByName, lists).distinct().checkpoint()  # scored once, then sized and joined
 
     texts = lookup_join(docs.select(*DOC_KEY, "findings"), kept.select(*DOC_KEY).distinct(), DOC_KEY, "left_semi")
     full = kept.join(texts, DOC_KEY)
     ties = [F.asc_nulls_last(c) for c in HIT_ORDER_TIES]
     fused = F.lit(0.0)
-    for score in ("text_match", "cosine_similarity"):
-        r = F.row_number().over(by_request.orderBy(F.desc(score), *ties))
-        full = full.withColumn(f"rank_{score}", r)
-        fused = fused + F.when(F.col(f"rank_{score}") <= F.col("depth"), 1.0 / (FUSION_K + F.col(f"rank_{score}"))).otherwise(0.0)
+    for score in scores:
+        place = F.row_number().over(by_request.orderBy(F.desc_nulls_last(score), *ties))
+        full = full.withColumn(f"rank_{score}", place)
+        listed = F.col(score).isNotNull() & (F.col(f"rank_{score}") <= F.col("depth"))
+        fused = fused + F.when(listed, 1.0 / (FUSION_K + F.col(f"rank_{score}"))).otherwise(0.0)
     full = full.withColumn("fused", fused)
     hits = full.withColumn("rank", F.row_number().over(by_request.orderBy(F.desc("fused"), *ties))).where(F.col("rank") <= F.col("n"))
-    return hits.select(
-        "request_id",
-        F.col("rank").cast("int").alias("rank"),
-        "reference_id",
-        "diagnosis_category",
-        "report_year",
-        "findings",
-        "cosine_similarity",
-        "text_match",
-    )
-
-
-HIT_SCHEMA = (
-    "request_id bigint, rank int, reference_id string, diagnosis_category string, report_year string, "
-    "findings string, cosine_similarity double, text_match double"
-)
+    return hits.withColumn("rank", F.col("rank").cast("int"))
 
 
 # ---- JSON requests and responses -----------------------------------------------------
@@ -318,11 +360,11 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def hits_with_columns(hits: DataFrame, accepted: DataFrame) -> DataFrame:
+def hits_with_columns(hits: DataFrame, accepted: DataFrame, *others: str) -> DataFrame:
     """Hits with findings, diagnosis_category and report_year kept only when the request named them."""
     joined = hits.join(accepted.select("request_id", "columns"), "request_id")
     out = [F.when(F.array_contains("columns", name), F.col(col)).alias(col) for name, col in RESULT_COLUMNS.items()]
-    return joined.select("request_id", "rank", "reference_id", *out, "cosine_similarity", "text_match")
+    return joined.select("request_id", "rank", "reference_id", *out, "cosine_similarity", "text_match", *others)
 
 
 def hit_context(hits: DataFrame, requests: DataFrame) -> DataFrame:

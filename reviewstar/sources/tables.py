@@ -127,7 +127,10 @@ class Warehouse:
     def read(self, table: str, through: int | None = None) -> DataFrame:
         """Rows of all committed loads up to ``through`` (default: the last committed load), as corrected by then."""
         last = self.last_committed() if through is None else through
-        df = self._stored(table).where(F.col("load_id") <= last)
+        return self.as_corrected(self._stored(table).where(F.col("load_id") <= last), last)
+
+    def as_corrected(self, df: DataFrame, last: int) -> DataFrame:
+        """Rows with ``load_id`` and perhaps ``file_name``, without those that loads up to ``last`` have corrected."""
         corrected = self._corrections(last) if "file_name" in df.columns else None
         if corrected is None:
             return df
@@ -184,6 +187,10 @@ class Warehouse:
         self._committed = -1 if value is None else int(value)
         return self._committed
 
+    def forget_state(self) -> None:
+        """Read the committed loads anew: another writer may have added some."""
+        self._committed, self._corrected = None, None
+
     def loaded_files(self, through: int | None = None) -> DataFrame:
         """Landing file names already loaded by committed loads."""
         last = self.last_committed() if through is None else through

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewstar.operators import search
 from reviewstar.sources.landing import CASE_COLUMNS, DELIVERY_SCHEMA
 from reviewstar.sources.tables import Warehouse
-from reviewstar.streaming.index_refresh import IndexRefresh
+from reviewstar.streaming.index_refresh import IndexRefresh, SegmentedIndex
 from reviewstar.streaming.ingest import DeliveryIngest
 
 
@@ -53,16 +53,18 @@ def test_index_skips_loads_that_stopped_half_way(spark):
     wh.write_load(raw("best therapy", None), "imr_raw", 0)
     wh.commit(0)
     wh.write_load(raw("half a load"), "imr_raw", 1)  # stopped before its commit
-    refresh = lambda: IndexRefresh(wh, f"{wh.root}/postings", f"{wh.root}/checkpoint")
+    index = SegmentedIndex(wh, f"{wh.root}/index")
+    refresh = lambda: IndexRefresh(index, f"{wh.root}/checkpoint")
+    dictionary = lambda: search.dictionary(index.tables()[0])
     refresh().run_available()
-    assert {r.term for r in refresh().dictionary().collect()} == {"best", "therapy"}
+    assert {r.term for r in dictionary().collect()} == {"best", "therapy"}
     wh.write_load(raw("therapy therapy", "one more file"), "imr_raw", 1)  # repeated with more rows
     wh.commit(1)
     refresh().run_available()
     refresh().run_available()
     rebuilt = search.dictionary(search.postings(wh.read("imr_raw")))
     key = lambda df: sorted(tuple(r) for r in df.select("term", "df", "cf").collect())
-    assert key(refresh().dictionary()) == key(rebuilt) and ("therapy", 2, 3) in key(rebuilt)
+    assert key(dictionary()) == key(rebuilt) and ("therapy", 2, 3) in key(rebuilt)
 
 
 def test_ingest_loads_each_file_once_across_restarts(spark):

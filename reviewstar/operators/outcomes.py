@@ -6,14 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewstar.functions.text import tokens
 
 OVERTURNED, UPHELD = "overturned", "upheld"
+# Texts that must hold a word for it to count.
+LEAST_TEXTS = 3
+# Strengths of the penalty on weights to choose from.
+PENALTIES = [0.003, 0.03, 0.3]
+FOLDS = 3
+SEED = 5
 
 
 def outcome(determination: Column | str) -> Column:
@@ -58,22 +66,37 @@ def outcome_disparity(cases: DataFrame, groups: Sequence[str], strata: Sequence[
     ).withColumn("ratio", F.try_divide(F.col("overturned"), F.col("expected")))
 
 
-def train_outcome_model(cases: DataFrame) -> PipelineModel:
-    """Logistic regression on weighted words of the findings, from cases with an outcome."""
+def train_outcome_model(cases: DataFrame) -> PipelineModel | None:
+    """Logistic regression on the words of the findings, from cases with an outcome; None without both outcomes.
+
+    Only whether a text holds a word counts, and words of very few texts don't. How strongly the weights are
+    held down is chosen by cross-validation on the given cases.
+    """
     known = cases.select(outcome("determination").alias("outcome"), tokens("findings").alias("words")).dropna()
     labelled = known.select("words", (F.col("outcome") == OVERTURNED).cast("double").alias("label"))
-    return Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 16),
-        IDF(inputCol="counts", outputCol="weighted"),
+    if labelled.agg(F.count_distinct("label")).first()[0] < 2:
+        return None
+    words = Pipeline(stages=[
+        HashingTF(inputCol="words", outputCol="held", numFeatures=1 << 16, binary=True),
+        IDF(inputCol="held", outputCol="weighted", minDocFreq=LEAST_TEXTS),
         Normalizer(inputCol="weighted", outputCol="features"),
-        LogisticRegression(regParam=0.002, maxIter=60),
     ]).fit(labelled)
-
-
-def score_outcomes(model: PipelineModel, cases: DataFrame) -> DataFrame:
-    """Cases with findings, with ``recorded``, ``predicted`` and ``p_overturned``."""
-    scored = model.transform(cases.where(F.col("findings").isNotNull()).withColumn("words", tokens("findings")))
-    p = F.get(vector_to_array("probability"), F.lit(1))
+    features = words.transform(labelled).select("features", "label").persist()
+    regression = LogisticRegression(maxIter=60)
+    choice = CrossValidator(
+        estimator=regression, evaluator=BinaryClassificationEvaluator(), numFolds=FOLDS, seed=SEED, parallelism=len(PENALTIES),
+        estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, PENALTIES).build()).fit(features)
+    features.unpersist()
+    return PipelineModel([*words.stages, choice.bestModel])
+
+
+def score_outcomes(model: PipelineModel | None, cases: DataFrame) -> DataFrame:
+    """Cases with findings, with ``recorded``, ``predicted`` and ``p_overturned``; the last two are NULL without a model."""
+    texts = cases.where(F.col("findings").isNotNull())
+    if model is None:
+        scored, p = texts, F.lit(None).cast("double")
+    else:
+        scored, p = model.transform(texts.withColumn("words", tokens("findings"))), F.get(vector_to_array("probability"), F.lit(1))
     return scored.select(
         *cases.columns, outcome("determination").alias("recorded"),
-        F.when(p >= 0.5, OVERTURNED).otherwise(UPHELD).alias("predicted"), p.alias("p_overturned"))
+        F.when(p >= 0.5, OVERTURNED).when(p < 0.5, UPHELD).alias("predicted"), p.alias("p_overturned"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewstar.operators.enrichment import enrich, enrichment
-from reviewstar.plans import loads
+from reviewstar.operators.model_answers import pending_texts, with_answers
+from reviewstar.plans import bronze, loads
 from reviewstar.plans.common import inputs, one_delta_load
-from reviewstar.sources.landing import with_null_tokens
+from reviewstar.sources.landing import read_responses, with_null_tokens
 from reviewstar.sources.tables import Warehouse
 
 
@@ -44,3 +45,25 @@ def enrich_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten enriched cases to eyeball sentiment and summary."""
     return enrich_all(spark, data_dir).select("reference_id", "findings", "sentiment", "summary").limit(10)
+
+
+def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
+    cases = with_null_tokens(inputs(spark, data_dir, deliveries=False).cases)
+    return with_answers(cases, read_responses(spark, data_dir))
+
+
+def model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosted model's sentiment of every raw row's findings, from its stored answers; NULL where it gave none."""
+    return _answered(spark, data_dir).select("reference_id", "findings", F.col("model_sentiment").alias("sentiment"))
+
+
+def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosted model's summary of every raw row's findings, from its stored answers; NULL where it gave none."""
+    return _answered(spark, data_dir).select("reference_id", "findings", F.col("model_summary").alias("summary"))
+
+
+def model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts to send to the hosted model after a delta load, written as a table: each text once."""
+    wh = Warehouse.fresh(spark, "requests")
+    wh.write_load(pending_texts(bronze.bronze_delta_append(spark, data_dir), read_responses(spark, data_dir)), "model_requests", 0)
+    return wh.read_load("model_requests", 0).drop("load_id")

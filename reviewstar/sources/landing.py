@@ -44,6 +44,7 @@ DELIVERY_SCHEMA = StructType(
 )
 
 LEXICON_SCHEMA = "term string, weight int"
+RESPONSE_SCHEMA = "response_id bigint, answered_at timestamp, text_md5 string, sentiment double, summary string"
 REQUEST_SCHEMA = "request_id bigint, issued_at timestamp, body string"
 
 
@@ -122,3 +123,8 @@ def read_lexicon(spark: SparkSession, data_dir: str, name: str = "sentiment_lexi
 
 def read_requests(spark: SparkSession, data_dir: str, name: str = "search_requests") -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def read_responses(spark: SparkSession, data_dir: str, name: str = "model_responses") -> DataFrame:
+    """Stored answers of the hosted language model, one row per call."""
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

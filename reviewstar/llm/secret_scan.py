@@ -43,12 +43,14 @@ def find_spans(text: str) -> list[tuple[int, int, int, int]]:
     """
     found = [(m.start(), 0, m.end(), m[2]) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= ASSIGNED_CHARS]
     found += [(m.start(), kind, m.end(), m[0]) for kind, p in ((1, ACCESS_KEY), (2, HEX)) for m in p.finditer(text)]
-    taken = list(found)
-    found += [
-        (m.start(), 3, m.end(), m[0])
-        for m in LOOSE.finditer(text)
-        if MIXED.match(m[0]) and not any(start < m.end() and m.start() < end for start, _, end, _ in taken)
-    ]
+    taken = sorted((start, end) for start, _, end, _ in found)
+    passed = reached = 0  # patterned candidates that begin before a loose one ends, and the last end among them
+    for m in LOOSE.finditer(text):
+        while passed < len(taken) and taken[passed][0] < m.end():
+            reached = max(reached, taken[passed][1])
+            passed += 1
+        if reached <= m.start() and MIXED.match(m[0]):
+            found.append((m.start(), 3, m.end(), m[0]))
     return [(start, kind, end, xxhash.xxh64_intdigest(secret) - (1 << 63)) for start, kind, end, secret in sorted(found)]
 
 
@@ -107,7 +109,7 @@ def span_list(secrets: Column) -> Column:
 def mask_secrets(documents: DataFrame, mask: str = "<secret>", text_col: str = "text", id_col: str = "doc_id", **scan) -> DataFrame:
     """All documents with the live secrets in their text replaced by ``mask``; examples stay.
 
-    Columns and rows are those of ``documents``.
+    Columns and rows are those of ``documents``; a null text stays null.
     """
     same_id, same_text, live = unused(documents, "id", "text_key", "live")
     found = scan_secrets(documents, id_col, text_col, **scan).select(

@@ -77,6 +77,13 @@ class WindowIndex:
         short = np.flatnonzero((size > 0) & (size < window))
         self.start = np.concatenate([first, self.words.first[:-1][short]])
         self.length = np.concatenate([np.full(len(first), window), size[short]])
+        # Items often share wording, such as an instruction: equal windows are kept once, with all their items.
+        content = range_hashes(self.hashes, self.start, self.start + self.length)
+        _, distinct, same = np.unique(content, return_index=True, return_inverse=True)
+        items = self.item_of_word[self.start]
+        order = np.lexsort((items, same))
+        self.items_of = np.split(items[order], np.flatnonzero(np.diff(same[order])) + 1)
+        self.start, self.length = self.start[distinct], self.length[distinct]
         # Windows of fewer words than a shingle are one shingle themselves.
         self.shingle = np.minimum(self.length, SHINGLE_WORDS)
         self.shingles = {int(k): _shingles(self.words, self.hashes, int(k)) for k in np.unique(self.shingle)}
@@ -101,7 +108,7 @@ class WindowIndex:
             self.joined[k] = Lookup(np.unique(prefix)), prefix[order], rows[order]
 
     def match(self, texts: Words) -> Iterator[tuple[int, int, int]]:
-        """First word, end and item of every window that stands in one of the texts."""
+        """First word, end and number of every window that stands in one of the texts."""
         hashes = texts.hashes()
         text = texts.text_of_word()
         for k, (lookup, prefixes, windows) in self.joined.items():
@@ -120,26 +127,27 @@ class WindowIndex:
                 if np.array_equal(hashes[s:e], self.hashes[begin : begin + e - s]) and all(
                     _word(texts, s + i) == _word(self.words, begin + i) for i in range(e - s)
                 ):
-                    yield s, e, int(self.item_of_word[begin])
+                    yield s, e, w
 
     def matches(self, column: pa.Array) -> list[dict]:
         """For each text of a slice its word count, merged spans of matched words, and matched items."""
         texts = split_words(column, LETTER_DIGIT, lower=True)
-        found: dict[int, tuple[list[tuple[int, int]], set[str]]] = {}
-        for start, end, item in self.match(texts):
+        found: dict[int, tuple[list[tuple[int, int]], set[int]]] = {}
+        for start, end, window in self.match(texts):
             text = int(np.searchsorted(texts.first, start, "right")) - 1
-            spans, items = found.setdefault(text, ([], set()))
+            spans, windows = found.setdefault(text, ([], set()))
             spans.append((start - int(texts.first[text]), end - int(texts.first[text])))
-            items.add(self.items[item])
+            windows.add(window)
         out = [{"n_words": n, "spans": [], "items": []} for n in np.diff(texts.first).tolist()]
-        for text, (spans, items) in found.items():
+        for text, (spans, windows) in found.items():
             merged: list[dict[str, int]] = []
             for start, end in sorted(spans):
                 if merged and start <= merged[-1]["end"]:
                     merged[-1]["end"] = max(end, merged[-1]["end"])
                 else:
                     merged.append({"start": start, "end": end})
-            out[text] |= {"spans": merged, "items": sorted(items)}
+            items = np.unique(np.concatenate([self.items_of[w] for w in windows]))
+            out[text] |= {"spans": merged, "items": sorted(set(self.items[items]))}
         return out
 
 
@@ -245,7 +253,7 @@ def drop_contaminated(
     item_text_col: str = "text",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The documents in which no window of an item stands, with all their columns."""
+    """The documents in which no window of an item stands, with all their columns; a null text has none."""
     clean = documents
     for match in _matchers(documents, text_col, benchmark, item_col, item_text_col, window, block_bytes):
         clean = clean.where(F.size(match(text_col).getField("items")) == 0)

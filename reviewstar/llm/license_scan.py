@@ -1,7 +1,8 @@
 """License notices in texts: fixed phrases, and templates with optional and replaceable regions.
 
-A template is license wording with markup. ``[words]`` may be left out; ``{n}`` stands for up to ``n``
-words of any kind, such as a name or a year; everything else has to be there word for word. Each
+A template is license wording with markup. ``[words]`` may be left out; ``{}`` stands for words of any kind
+and number, such as names and years, up to the wording that follows; everything else has to be there word for
+word. A replaced region ends where the template begins anew. Each
 template is compiled into an automaton over words, and a notice counts only where the automaton
 accepts a run of the text's words.
 
@@ -42,7 +43,7 @@ TEMPLATES = {
     ),
     "cc-by-nc-4.0": ("licensed under [the] [creative commons] cc by nc 4.0 [international] [license]",),
     "cc-by-4.0": ("licensed under [the] [creative commons] cc by 4.0 [international] [license]",),
-    "copyright": ("copyright [c] [©] {6} all rights reserved",),
+    "copyright": ("copyright [c] [©] {} all rights reserved",),
     "gpl-3.0": ("licensed under the gnu general public license [version] [v] 3", *(h.format(version=3) for h in GPL_HEADERS)),
     "gpl-2.0": ("licensed under the gnu general public license [version] [v] 2", *(h.format(version=2) for h in GPL_HEADERS)),
     "mit": (
@@ -59,39 +60,42 @@ def words_of(text: str) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Automaton:
-    """States are positions in the template; ``word[s]`` leads to the next one, None if any word does.
+    """States are positions in the template, and ``word[s]`` leads to the next one.
 
-    ``skip[s]`` are the states that can be entered from ``s`` without reading a word.
+    ``skip[s]`` are the states that can be entered from ``s`` without reading a word, and states in ``replaced``
+    also read any word that doesn't begin the template.
     """
 
     label: str
-    word: tuple[bytes | None, ...]
+    word: tuple[bytes, ...]
     skip: tuple[frozenset[int], ...]
+    replaced: frozenset[int]
 
     def end_of_match(self, words: Sequence[bytes], at: int) -> int | None:
         """Where the longest accepted run that begins at ``at`` ends, or None."""
-        last, states, end = len(self.word), self.skip[0], None
+        last, states, end, first = len(self.word), self.skip[0], None, words[at]
         while states:
             if last in states:
                 end = at
+                states -= self.replaced  # the wording after the region is there
             if at == len(words):
                 break
-            states = frozenset().union(*(
-                self.skip[s + 1] for s in states if s < last and self.word[s] in (None, words[at])))
+            states = frozenset().union(
+                *(self.skip[s + 1] for s in states if s < last and self.word[s] == words[at]),
+                states & self.replaced if words[at] != first else ())
             at += 1
         return end
 
 
 def compile_template(label: str, template: str) -> Automaton:
     """Compile one template; brackets don't nest."""
-    word: list[bytes | None] = []
+    word: list[bytes] = []
     jumps: dict[int, set[int]] = {}
-    for part in re.findall(r"\[[^\]]*\]|\{\d+\}|[^\[\]{}]+", template):
+    replaced = set()
+    for part in re.findall(r"\[[^\]]*\]|\{\}|[^\[\]{}]+", template):
         begin = len(word)
-        if part[0] == "{":
-            word += [None] * int(part[1:-1])
-            for s in range(begin, len(word)):
-                jumps.setdefault(s, set()).add(len(word))
+        if part == "{}":
+            replaced.add(begin)
         else:
             word += words_of(part)
             if part[0] == "[":
@@ -99,7 +103,7 @@ def compile_template(label: str, template: str) -> Automaton:
     skip: list[frozenset[int]] = [frozenset()] * (len(word) + 1)
     for s in range(len(word), -1, -1):  # jumps only lead forward
         skip[s] = frozenset({s}).union(*(skip[t] for t in jumps.get(s, ()) if t > s))
-    return Automaton(label, tuple(word), tuple(skip))
+    return Automaton(label, tuple(word), tuple(skip), frozenset(replaced))
 
 
 class LicenseMatcher:
@@ -113,7 +117,7 @@ class LicenseMatcher:
         for label, wordings in templates.items():
             for automaton in (compile_template(label, w) for w in wordings):
                 first = {automaton.word[s] for s in automaton.skip[0] if s < len(automaton.word)}
-                if None in first or len(automaton.word) in automaton.skip[0]:
+                if automaton.replaced & automaton.skip[0] or len(automaton.word) in automaton.skip[0]:
                     raise ValueError(f"the template of {label} has to begin with wording of its own")
                 for word in first:
                     self.automata.setdefault(word, []).append(automaton)

@@ -30,6 +30,16 @@ INLINE = {
     "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Elements whose end tag may be left out, by the elements whose start ends them.
+BLOCKS = {
+    "address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3",
+    "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul",
+}
+ENDED_BY = {name: {"p"} for name in BLOCKS} | {
+    "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "option": {"option"},
+    "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tbody": {"tr", "td", "th", "tbody", "thead", "p"},
+}
+OPTIONAL_END = set().union(*ENDED_BY.values())
 PURPOSE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 # Words in class, id or role that mark an element as no part of the article.
 NOISE = {
@@ -52,25 +62,61 @@ class Page:
     marked: bool
 
 
+class OpenElements:
+    """The elements that are open at some place of a page, ended as HTML ends them."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.count: Counter[str] = Counter()
+
+    def start(self, name: str) -> None:
+        ended, at = ENDED_BY.get(name, ()), len(self.names)
+        while at and any(self.count[e] for e in ended) and (self.names[at - 1] in ended or self.names[at - 1] in INLINE):
+            at -= 1
+            if self.names[at] in ended:
+                self._cut(at)
+        self.names.append(name)
+        self.count[name] += 1
+
+    def end(self, name: str) -> None:
+        """An end tag also ends what is open inside its element; without such an element it means nothing.
+
+        That of an inline element doesn't reach out of the block that it stands in.
+        """
+        if self.count[name]:
+            at = len(self.names) - 1
+            while self.names[at] != name and not (name in INLINE and self.names[at] not in INLINE):
+                at -= 1
+            if self.names[at] == name:
+                self._cut(at)
+
+    def _cut(self, at: int) -> None:
+        self.count.subtract(self.names[at:])
+        del self.names[at:]
+
+
 def read_page(source: str) -> Page:
     """The lines of a page without elements that are named as something else than text.
 
     A line is the text of a block: character references decoded, white space turned into single spaces.
-    An element that is never closed ends with the page.
+    An element ends with its parent at the latest. One that should have an end tag, but has none in the rest
+    of the page, is not dropped, since nobody knows how much of the text belongs to it.
     """
-    blocks: list[tuple[int, str]] = []  # how many article elements are open, and the text
+    blocks: list[tuple[bool, str]] = []  # whether an article element is open, and the text
     pieces: list[str] = []
-    depth = at = 0
-    skipped, nested = "", 0  # the dropped element that is open, and how many of its name
+    elements = OpenElements()
+    last_end = {tag[2].lower(): tag.start() for tag in TAG.finditer(source) if tag[1]}
+    at = 0
+    dropped: int | None = None  # how many elements are open around the one that is dropped
 
-    def close_block() -> None:
+    def close_block(inside: bool) -> None:
         if line := " ".join(html.unescape("".join(pieces)).split()):
-            blocks.append((depth, line))
+            blocks.append((inside, line))
         pieces.clear()
 
     while True:
         tag = TAG.search(source, at)
-        if not skipped:
+        if dropped is None:
             pieces.append(source[at : tag.start() if tag else len(source)])
         if tag is None:
             break
@@ -82,26 +128,26 @@ def read_page(source: str) -> Page:
             end = RAW[name].search(source, at)
             at = end.end() if end else len(source)
             continue
-        if skipped:
-            if name == skipped:
-                nested += -1 if closing else 1
-                skipped = skipped if nested else ""
-            continue
-        if name not in INLINE:
-            close_block()
+        inside = any(elements.count[main] for main in MAIN)
+        opened = not closing and name not in VOID
         if closing:
-            depth -= name in MAIN and depth > 0
-        elif name not in VOID and _is_noise(name, tag[3], depth):
-            skipped, nested = name, 1
-        else:
-            depth += name in MAIN
-    close_block()
+            elements.end(name)
+        elif opened:
+            elements.start(name)
+        if dropped is not None and len(elements.names) - opened <= dropped:
+            dropped = None
+        if dropped is None:
+            if name not in INLINE:
+                close_block(inside)
+            if opened and (name in OPTIONAL_END or last_end.get(name, 0) >= at) and _is_noise(name, tag[3], inside):
+                dropped = len(elements.names) - 1
+    close_block(any(elements.count[main] for main in MAIN))
     marked = [line for inside, line in blocks if inside]
     return Page(marked or [line for _, line in blocks], bool(marked))
 
 
-def _is_noise(name: str, attributes: str, depth: int) -> bool:
-    if name in DROPPED or name == "header" and not depth:  # an article's own header holds its title
+def _is_noise(name: str, attributes: str, inside: bool) -> bool:
+    if name in DROPPED or name == "header" and not inside:  # an article's own header holds its title
         return True
     words = re.findall(r"[a-z]+", " ".join(PURPOSE.findall(attributes)).lower()) if attributes else ()
     return name not in ("html", "body") and not NOISE.isdisjoint(words)

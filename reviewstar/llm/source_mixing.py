@@ -3,15 +3,18 @@
 A source's target is turned into whole passes over its documents and a rest. Every document is in
 each whole pass. For the rest each document draws an exponential key, divided by its quality weight
 (Efraimidis and Spirakis, 2006), and documents are taken in the order of their keys until their
-sizes add up to the rest, so better documents tend to come first.
+sizes add up to the rest, so better documents tend to come first. Where one doesn't fit any more, later
+ones that do are taken instead, until none fits.
 
 The running sum is not taken over a whole source in one task: keys fall into fixed buckets, the sums
-of the buckets tell in which one the rest runs out, and only that bucket is sorted.
+of the buckets tell in which one the rest runs out, and only that bucket is sorted. What is still missing then
+is less than a document, so a few of the next fitting ones are looked at at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +23,8 @@ from reviewstar.llm.storage import stored, text_key, unused
 from reviewstar.operators.joins import lookup_join
 
 KEY_BUCKETS = 4096
+# Documents of a source that are looked at in one go to fill what is missing.
+LOOKED_AT = 256
 
 
 def word_count(text: Column) -> Column:
@@ -72,8 +77,8 @@ def mix_sources(
     """One row per document: id, ``text_key``, ``size`` in words, ``source_size``, ``target``, ``taken``.
 
     ``taken`` counts the words that the mix takes of a document, repeats included. Documents are taken
-    whole. The sum over a source differs from its target by less than half the
-    size of the document that comes closest to closing the gap. A null source is a source of its own,
+    whole. The sum over a source is never more than its target, and less by no more than the size of the
+    smallest document that could still be taken. A null source is a source of its own,
     a null text has no words and is never taken. Repeated rows draw the same key and are taken
     together. The same input and seed give the same result; other columns are left out.
     """
@@ -115,16 +120,40 @@ def mix_sources(
     placed = lookup_join(drawn.withColumn("bucket", bucket), stored(cut), source)
     inside = (F.col("bucket") < F.col("cut_bucket")) | (
         (F.col("bucket") == F.col("cut_bucket")) & F.coalesce(F.col("key") <= F.col("cut_key"), F.lit(False)))
-    # One more document closes the gap where that brings the sum closer to the rest.
-    closing = (placed.where(~inside & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")))
-               .groupBy(*source).agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "key")).alias("closing"))
-               .select(*source, F.col("closing.key").alias("closing_key")))
-    chosen = lookup_join(placed, stored(closing), source, "left")
-    extra = (inside | F.coalesce(F.col("key") == F.col("closing_key"), F.lit(False))).cast("long")
+    outside = placed.where(~inside & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+    filling = _filling(stored(outside.groupBy(*source, "gap", "key").agg(F.sum("size").alias("size"))), source)
+    chosen = lookup_join(placed, filling.withColumn("fills", F.lit(True)), [*source, "key"], "left")
+    extra = (inside | F.col("fills").isNotNull()).cast("long")
     return chosen.select(id_col, "text_key", "size", "source_size", "target",
                          (F.col("size") * (F.col("passes") + extra)).cast("long").alias("taken"))
 
 
+def _filling(documents: DataFrame, source: Sequence[str]) -> DataFrame:
+    """The source and key of documents that fill each source's ``gap``: in the order of keys, each that still fits."""
+    order = Window.partitionBy(*source).orderBy("key")
+
+    def take(done: Column, document: Column) -> Column:
+        fits = document["size"] <= done["gap"]
+        return F.struct(
+            (done["gap"] - F.when(fits, document["size"]).otherwise(0)).alias("gap"),
+            F.when(fits, F.concat(done["taken"], F.array(document["key"]))).otherwise(done["taken"]).alias("taken"))
+
+    filled = []
+    while True:
+        fitting = documents.where(F.col("size") <= F.col("gap")).withColumn("place", F.row_number().over(order))
+        next_ones = fitting.where(F.col("place") <= LOOKED_AT).groupBy(*source).agg(
+            F.max(F.col("gap").cast("double")).alias("gap"), F.max("key").alias("last"), F.array_sort(F.collect_list(F.struct("key", "size"))).alias("next"))
+        none = F.struct(F.col("gap"), F.array().cast("array<double>").alias("taken"))
+        looked_at = stored(next_ones.select(*source, "last", F.aggregate("next", none, take).alias("done")))
+        if looked_at.isEmpty():
+            break
+        filled.append(looked_at.select(*source, F.explode("done.taken").alias("key")))
+        # What was passed over didn't fit, and the gap only gets smaller.
+        documents = lookup_join(documents.drop("gap"), looked_at.select(*source, "last", "done.gap"), list(source)).where(
+            F.col("key") > F.col("last")).drop("last")
+    return reduce(DataFrame.unionByName, filled) if filled else documents.select(*source, "key")
+
+
 def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **mixing) -> DataFrame:
     """The documents that a mix takes, with all their columns and ``copies``, how often each is taken.
 

@@ -133,18 +133,18 @@ def test_license_phrases_and_templates(spark):
     ]
     got = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, texts)).collect()}
     assert [got[i]["labels"] for i in range(9)] == [
-        ["reserved"], ["apache-2.0"], ["apache-2.0"], [], ["cc-by", "gpl"], ["copyright", "reserved"], ["reserved"], [], []]
+        ["reserved"], ["apache-2.0"], ["apache-2.0"], [], ["cc-by", "gpl"], ["copyright", "reserved"], ["copyright", "reserved"], [], []]
     assert (got[0].n_phrases, got[0].first_word, got[0].last_word, got[0].score) == (2, 0, 3, 1.0)
     assert (got[4].n_phrases, got[4].first_word, got[4].last_word) == (2, 0, 5)
     assert got[8].n_words == 0 and got[8].first_word is None and got[8].score == 0
 
 
 def test_template_regions():
-    automaton = license_scan.compile_template("x", "start [very] {2} end")
-    accepted = ["start end", "start very end", "start a b end", "start very a b end"]
+    automaton = license_scan.compile_template("x", "start [very] {} end")
+    accepted = ["start end", "start very end", "start a b end", "start very a b end", "start a b c d e f g h end"]
     for text in accepted:
         assert automaton.end_of_match(text.encode().split(), 0) == len(text.split())
-    for text in ("start a b c end", "start", "end", "very end"):
+    for text in ("start a b c", "start a start end", "start", "end", "very end"):
         assert automaton.end_of_match(text.encode().split(), 0) is None
 
 

@@ -223,8 +223,8 @@ def scored_documents(post: DataFrame, docs: DataFrame, requests: DataFrame) -> D
     if timed:
         cand = cand.where(F.col("visible_at").isNull() | (F.col("visible_at") <= F.col("as_of")))
     tf = F.col("tf").cast("double")
-    average = F.col("words") / F.col("indexed_documents")
-    bm25 = F.col("idf") * tf * (BM25_K1 + 1) / (tf + BM25_K1 * (1 - BM25_B + BM25_B * F.col("dl") / average))
+    average = F.try_divide("words", "indexed_documents")  # NULL for an empty index
+    bm25 = F.col("idf") * tf * (BM25_K1 + 1) / (tf + BM25_K1 * (1 - BM25_B + BM25_B * F.try_divide("dl", average)))
     of_document = ["dnorm", "qnorm", *carried, "reference_id", "diagnosis_category", "report_year"]
     return (
         cand.groupBy("request_id", *DOC_KEY)

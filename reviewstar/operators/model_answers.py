@@ -37,6 +37,17 @@ def with_answers(cases: DataFrame, responses: DataFrame) -> DataFrame:
     return digest.join(answers, "text_md5", "left").drop("text_md5")
 
 
+def with_model_values(rows: DataFrame, responses: DataFrame) -> DataFrame:
+    """``rows`` with the model's sentiment and summary in place of their own, each where the model gave one.
+
+    ``model_scored`` tells whether a row's sentiment is the model's, ``changed`` whether either value is new.
+    """
+    values = {name: F.coalesce(f"model_{name}", name) for name in ("sentiment", "summary")}
+    changed = ~(values["sentiment"].eqNullSafe(F.col("sentiment")) & values["summary"].eqNullSafe(F.col("summary")))
+    found = with_answers(rows, responses).withColumns({**values, "model_scored": F.col("model_sentiment").isNotNull(), "changed": changed})
+    return found.select(*rows.columns, "model_scored", "changed")
+
+
 def pending_texts(cases: DataFrame, responses: DataFrame) -> DataFrame:
     """Distinct findings that lack a sentiment or a summary, each once, with what is missing.
 

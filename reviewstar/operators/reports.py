@@ -45,14 +45,19 @@ REPORTS = (YEAR_DETERMINATION, DIAG_TREAT_OUTCOME, DEMOGRAPHICS_OUTCOME)
 
 
 def outcome_report(report: Report, fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Group keys, ``num_reviews`` (fact rows) and ``avg_sentiment`` (mean of non-NULL values)."""
-    rows = fact.select(*[spec.key for spec in report.dims], "sentiment")
+    """Group keys, ``num_reviews`` (fact rows) and ``avg_sentiment`` (mean of non-NULL values).
+
+    If the fact tells which sentiments are a language model's (``model_scored``), these are counted too.
+    """
+    flags = [c for c in ("model_scored",) if c in fact.columns]
+    rows = fact.select(*[spec.key for spec in report.dims], "sentiment", *flags)
     for spec in report.dims:
         wanted = [c for c in spec.columns if c == spec.key or c in report.keys]
         rows = lookup_join(rows, dims[spec.table].select(*wanted), spec.key)
     return rows.groupBy(*report.keys).agg(
         F.count(F.lit(1)).alias("num_reviews"),
         F.avg("sentiment").alias("avg_sentiment"),
+        *(F.count_if(flag).alias(flag) for flag in flags),
     )
 
 
@@ -72,6 +77,7 @@ def stacked_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
             "determination",
             "num_reviews",
             "avg_sentiment",
+            *(c for c in ("model_scored",) if c in df.columns),
         ))
     out = parts[0]
     for p in parts[1:]:

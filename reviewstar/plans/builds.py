@@ -91,6 +91,14 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stacked_reports({t: wh.read_snapshot(t) for t in loads.REPORT_TABLES})
 
 
+def model_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three reports, stacked, after both builds and the change to the hosted model's stored answers."""
+    wh = run_initial_build(spark, data_dir, Warehouse.fresh(spark, "model"))
+    run_incremental_build(spark, data_dir, wh)
+    loads.rescore(wh, landing.read_responses(spark, data_dir))
+    return reports.stacked_reports({t: wh.read_snapshot(t) for t in loads.REPORT_TABLES})
+
+
 def initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first build into a new warehouse and report each table's size."""
     wh = run_initial_build(spark, data_dir, Warehouse.fresh(spark, "initial"))

@@ -22,6 +22,7 @@ from reviewstar.operators import fact as fact_mod
 from reviewstar.operators import quality, reports, search
 from reviewstar.operators.enrichment import enrich, enrich_pending
 from reviewstar.operators.joins import lookup_join
+from reviewstar.operators.model_answers import with_model_values
 from reviewstar.operators.star_schema import declared
 from reviewstar.sources.landing import CASE_COLUMNS, earliest_deliveries, with_null_tokens
 from reviewstar.sources.tables import Warehouse
@@ -101,8 +102,8 @@ def _at_once(write: Callable[[Any], None], parts: Iterable[Any]) -> None:
         list(pool.map(write, parts))
 
 
-def _write_reports(wh: Warehouse, load_id: int) -> None:
-    fact = wh.read("fact_imr", load_id)
+def _write_reports(wh: Warehouse, load_id: int, fact: DataFrame | None = None) -> None:
+    fact = wh.read("fact_imr", load_id) if fact is None else fact
     dims = read_dimensions(wh, load_id)
     _at_once(lambda report: wh.write_load(reports.outcome_report(report, fact, dims), report.table, load_id), reports.REPORTS)
 
@@ -232,6 +233,24 @@ def delta_load(wh: Warehouse, lines: DataFrame, lexicon: DataFrame, stages: Stag
     return load_id
 
 
+def rescore(wh: Warehouse, responses: DataFrame) -> None:
+    """Put a language model's stored answers in place of sentiments and summaries, in raw table, fact and reports.
+
+    Both tables are written anew beside the old ones, since any of their rows may hold an answered text. If no
+    value would change, and the reports tell already how many rows the model has scored, nothing is written.
+    """
+    before = wh.last_committed()
+    load_id = before + 1
+    raw = with_model_values(wh.read("imr_raw", before), responses)
+    if "model_scored" in wh.read_snapshot(REPORT_TABLES[0], before).columns and raw.where("changed").isEmpty():
+        return
+    fact = with_model_values(wh.read("fact_imr", before), responses)
+    tables = {"imr_raw": raw.drop("changed", "model_scored"), "fact_imr": declared(fact, "fact_imr", *search.origin(fact), "model_scored", "load_id")}
+    _at_once(lambda table: wh.write_rewritten(tables[table], table, load_id), tables)
+    _write_reports(wh, load_id, wh.read_rewritten("fact_imr", load_id))
+    wh.commit(load_id, rewrites=tables)
+
+
 def gold_totals(wh: Warehouse, through: int, status: str) -> DataFrame:
     """Rows and review totals of each report as of a load."""
     parts = []

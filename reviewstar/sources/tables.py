@@ -9,6 +9,10 @@ its commit row is written, and readers see committed loads only. Tables rebuilt
 A load can correct files that earlier loads took in. Nothing is rewritten for that: rows carry the name
 of their file, and readers leave out a corrected file's rows of all loads before its last correction.
 
+A load can also give rows of earlier loads other values. It writes the whole table anew, into a folder of
+its own, and its commit makes readers turn to that folder. Reading as of an earlier load still gives the
+old values.
+
 The root comes from the session's ``spark.checkpoint.dir``, the shared folder a cluster names for
 lineage cuts. Only a local session without that setting gets a private folder of its own.
 """
@@ -50,7 +54,7 @@ LAYER_OF = {
 }
 
 _COMMITS = "_commits"
-COMMIT_SCHEMA = "committed_at timestamp, load_id int"
+COMMIT_SCHEMA = "committed_at timestamp, rewrites array<string>, load_id int"
 _LOADED_FILES = "_loaded_files"
 LOADED_FILES_SCHEMA = "file_name string, arrived_at timestamp, corrects boolean, load_id int"
 _SCHEMAS = "_schemas"
@@ -83,6 +87,7 @@ class Warehouse:
         self._committed: int | None = None  # last committed load id seen by this writer
         self._corrected: list[DataFrame] | None = None  # files that committed loads corrected, once read; none or one table
         self._correcting: tuple[int, DataFrame] | None = None  # the load that corrects files now, and these
+        self._rewrites: list[tuple[int, list[str]]] | None = None  # loads that wrote tables anew, and these; once read
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str | None = None) -> "Warehouse":
@@ -127,7 +132,34 @@ class Warehouse:
     def read(self, table: str, through: int | None = None) -> DataFrame:
         """Rows of all committed loads up to ``through`` (default: the last committed load), as corrected by then."""
         last = self.last_committed() if through is None else through
-        return self.as_corrected(self._stored(table).where(F.col("load_id") <= last), last)
+        rows = self._stored(table)
+        rewritten = max((load_id for load_id, tables in self._known_rewrites() if load_id <= last and table in tables), default=None)
+        if rewritten is not None:
+            since = rows.where(F.col("load_id") > rewritten)
+            rows = self.read_rewritten(table, rewritten).select(*rows.columns).unionByName(since)
+        return self.as_corrected(rows.where(F.col("load_id") <= last), last)
+
+    def _rewritten_path(self, table: str, load_id: int) -> str:
+        return f"{self.root}/rewritten/{table}-{load_id}"
+
+    def write_rewritten(self, df: DataFrame, table: str, load_id: int) -> None:
+        """Write all rows of an insert-only table anew, as load ``load_id`` leaves them; they keep their own ``load_id``.
+
+        They count once :meth:`commit` names the table. Further columns are kept for :meth:`read_rewritten`.
+        """
+        df.write.mode("overwrite").partitionBy("load_id").parquet(self._rewritten_path(table, load_id))
+
+    def read_rewritten(self, table: str, load_id: int) -> DataFrame:
+        return self.spark.read.parquet(self._rewritten_path(table, load_id))
+
+    def _known_rewrites(self) -> list[tuple[int, list[str]]]:
+        """Committed loads that wrote tables anew: one entry for each, however large the tables."""
+        if self._rewrites is None:
+            found = []
+            if self.last_committed() >= 0:
+                found = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_dir).where("size(rewrites) > 0").collect()
+            self._rewrites = [(row["load_id"], row["rewrites"]) for row in found]
+        return self._rewrites
 
     def as_corrected(self, df: DataFrame, last: int) -> DataFrame:
         """Rows with ``load_id`` and perhaps ``file_name``, without those that loads up to ``last`` have corrected."""
@@ -160,17 +192,20 @@ class Warehouse:
         last = self.last_committed() if through is None else through
         df = self.spark.read.parquet(self.path(table)).where(F.col("load_id") <= last)
         newest = df.agg(F.max("load_id")).first()[0]
-        return df.where(F.col("load_id") == newest).drop("load_id")
+        if newest is None:
+            return df.drop("load_id")
+        return self.spark.read.parquet(f"{self.path(table)}/load_id={newest}")  # with the columns that this snapshot has
 
-    def commit(self, load_id: int, file_names: DataFrame | None = None) -> None:
-        """Make a load visible and record the landing files it loaded."""
+    def commit(self, load_id: int, file_names: DataFrame | None = None, rewrites: Iterable[str] = ()) -> None:
+        """Make a load visible, and record the landing files it loaded and the tables it wrote anew."""
         if file_names is not None:
             corrects = self._correcting is not None and self._correcting[0] == load_id
             (file_names.select("file_name", "arrived_at", F.lit(corrects).alias("corrects")).distinct()
              .write.mode("overwrite").parquet(f"{self.root}/{_LOADED_FILES}/load_id={load_id}"))
-        marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
+        tables = F.array(*map(F.lit, rewrites)).cast("array<string>")
+        marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"), tables.alias("rewrites"))
         marker.write.mode("overwrite").parquet(f"{self.commits_dir}/load_id={load_id}")
-        self._committed, self._corrected, self._correcting = load_id, None, None
+        self._committed, self._corrected, self._correcting, self._rewrites = load_id, None, None, None
 
     def last_committed(self) -> int:
         """Id of the last committed load, or -1 when nothing is committed yet.
@@ -189,7 +224,7 @@ class Warehouse:
 
     def forget_state(self) -> None:
         """Read the committed loads anew: another writer may have added some."""
-        self._committed, self._corrected = None, None
+        self._committed, self._corrected, self._rewrites = None, None, None
 
     def loaded_files(self, through: int | None = None) -> DataFrame:
         """Landing file names already loaded by committed loads."""

@@ -34,23 +34,70 @@ GPL_HEADERS = (
     "as published by the free software foundation",
 )
 
-# Notices by label.
+# What the licenses of the MIT family share.
+MIT_GRANT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+    "files the software to deal in the software without restriction including without limitation the rights to use copy modify "
+    "merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
+    "furnished to do so"
+)
+MIT_CONDITION = (
+    "subject to the following conditions the above copyright notice and this permission notice [including the next paragraph] "
+    "shall be included in all copies or substantial portions of the software"
+)
+MIT_DISCLAIMER = (
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties "
+    "of merchantability fitness for a particular purpose and noninfringement in no event shall {} be liable for any claim damages "
+    "or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software "
+    "or the use or other dealings in the software"
+)
+
+# What the licenses of the BSD family share. Their conditions may be numbered.
+BSD_GRANT = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+    "conditions are met [1] redistributions of source code must retain the above copyright notice this list of conditions and the "
+    "following disclaimer [2] redistributions in binary form must reproduce the above copyright notice this list of conditions and "
+    "the following disclaimer in the documentation and or other materials provided with the distribution"
+)
+BSD_ADVERTISING = (
+    "[3] all advertising materials mentioning features or use of this software must display the following acknowledgement this "
+    "product includes software developed by {}"
+)
+BSD_NAMES = (
+    "[3] [4] neither the name of {} may be used to endorse or promote products derived from this software without specific prior "
+    "written permission"
+)
+BSD_DISCLAIMER = (
+    "this software is provided by {} as is and any express or implied warranties including but not limited to the implied warranties "
+    "of merchantability and fitness for a particular purpose are disclaimed in no event shall {} be liable for any direct indirect "
+    "incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or services "
+    "loss of use data or profits or business interruption however caused and on any theory of liability whether in contract strict "
+    "liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the "
+    "possibility of such damage"
+)
+
+# Notices by label. Licenses that differ in one condition are told apart by their whole text.
 TEMPLATES = {
     "apache-2.0": ("licensed under the apache license [version] 2.0",),
-    "bsd": (
-        "redistribution and use in source and binary forms with or without modification are permitted "
-        "provided that the following conditions are met",
-    ),
+    "bsd-2-clause": (f"{BSD_GRANT} {BSD_DISCLAIMER}",),
+    "bsd-3-clause": (f"{BSD_GRANT} {BSD_NAMES} {BSD_DISCLAIMER}",),
+    "bsd-4-clause": (f"{BSD_GRANT} {BSD_ADVERTISING} {BSD_NAMES} {BSD_DISCLAIMER}",),
     "cc-by-nc-4.0": ("licensed under [the] [creative commons] cc by nc 4.0 [international] [license]",),
     "cc-by-4.0": ("licensed under [the] [creative commons] cc by 4.0 [international] [license]",),
     "copyright": ("copyright [c] [©] {} all rights reserved",),
     "gpl-3.0": ("licensed under the gnu general public license [version] [v] 3", *(h.format(version=3) for h in GPL_HEADERS)),
     "gpl-2.0": ("licensed under the gnu general public license [version] [v] 2", *(h.format(version=2) for h in GPL_HEADERS)),
-    "mit": (
-        "[released] under the [terms of the] mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-        "associated documentation files the software to deal in the software without restriction",
+    "isc": (
+        "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies the software is provided as is and "
+        "{} disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness in "
+        "no event shall {} be liable for any special direct indirect or consequential damages or any damages whatsoever resulting "
+        "from loss of use data or profits whether in an action of contract negligence or other tortious action arising out of or in "
+        "connection with the use or performance of this software",
     ),
+    "json": (f"{MIT_GRANT} {MIT_CONDITION} the software shall be used for good not evil {MIT_DISCLAIMER}",),
+    "mit": ("[released] under the [terms of the] mit license", f"{MIT_GRANT} {MIT_CONDITION} {MIT_DISCLAIMER}"),
+    "mit-0": (f"{MIT_GRANT} {MIT_DISCLAIMER}",),
 }
 
 
@@ -82,7 +129,7 @@ class Automaton:
                 break
             states = frozenset().union(
                 *(self.skip[s + 1] for s in states if s < last and self.word[s] == words[at]),
-                states & self.replaced if words[at] != first else ())
+                *(self.skip[s] for s in states & self.replaced if words[at] != first))
             at += 1
         return end
 

@@ -14,12 +14,17 @@ import os
 import re
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewstar.operators.joins import lookup_join
+
+# Pages of a host that one task can take; larger hosts are spread over tasks.
+HOST_PAGES = 1000
+
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?][^>]*>""", re.S)
 # Elements whose content is no markup.
 RAW = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in ("script", "style", "textarea", "title")}
@@ -56,10 +61,17 @@ LETTERS = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|[^\W\d_]+")
 
 @dataclass
 class Page:
-    """Lines of a page in order; ``marked`` if they come from an element that marks the article."""
+    """Lines of a page in order; ``marked`` if they come from an element that marks the article.
+
+    ``whole`` also has the lines around a marked article.
+    """
 
     lines: list[str]
     marked: bool
+    whole: list[str] = field(default_factory=list)
+
+    def __post_init__(self) -> None:
+        self.whole = self.whole or self.lines
 
 
 class OpenElements:
@@ -143,7 +155,8 @@ def read_page(source: str) -> Page:
                 dropped = len(elements.names) - 1
     close_block(any(elements.count[main] for main in MAIN))
     marked = [line for inside, line in blocks if inside]
-    return Page(marked or [line for _, line in blocks], bool(marked))
+    whole = [line for _, line in blocks]
+    return Page(marked or whole, bool(marked), whole)
 
 
 def _is_noise(name: str, attributes: str, inside: bool) -> bool:
@@ -205,8 +218,8 @@ def without_template(page: Page, neighbours: Sequence[Page]) -> list[str]:
     if page.marked:
         return page.lines
     for other in neighbours:
-        shared = set(shared_lines(page.lines, other.lines))
-        if not is_copy(page.lines, other.lines, shared):
+        shared = set(shared_lines(page.lines, other.whole))
+        if not is_copy(page.lines, other.whole, shared):
             return [line for i, line in enumerate(page.lines) if i not in shared]
     return page.lines
 
@@ -214,48 +227,78 @@ def without_template(page: Page, neighbours: Sequence[Page]) -> list[str]:
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id, URL and ``text``, its lines joined by ``\\n``, empty if there are none.
 
-    Pages are sorted by host and path over the whole table, so a host of any size spreads over many
-    tasks, and a page at the edge of a task's share is compared with the neighbour that it has there.
+    Pages are sorted by host and path over the whole table. Those of one host stay in one task unless it has
+    more than ``HOST_PAGES``; such a host spreads over many tasks, each with enough pages to compare.
     A null page has no text. Pages without a host are compared with none. Repeated rows stay; other
     columns are left out.
     """
     url = F.coalesce(pages[url_col], F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
     path = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*([^?#]*)", 1)
-    order = ["host", "path", "url", "id"]
+    located = pages.select(host.alias("host"), path.alias("path"), pages[url_col].alias("url"), pages[id_col].alias("id"), pages[html_col].alias("html"))
+    large = located.groupBy("host").count().where(F.col("count") > HOST_PAGES).select("host", F.lit(True).alias("large"))
+    order = ["path", "url", "id"]
     ordered = (
-        pages.select(host.alias("host"), path.alias("path"), pages[url_col].alias("url"), pages[id_col].alias("id"), pages[html_col].alias("html"))
-        .repartitionByRange(*order).sortWithinPartitions(*order)
+        lookup_join(located, large, "host", "left")
+        .repartitionByRange("host", *(F.when(F.col("large"), F.col(c)) for c in order)).sortWithinPartitions("host", *order)
     )
     id_type = pages.schema[id_col].dataType.simpleString()
-    return ordered.mapInArrow(_main_texts, f"id {id_type}, url string, text string").select(
+    return ordered.select("id", "url", "host", "path", "html").mapInArrow(_main_texts, f"id {id_type}, url string, text string").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
 
 
-def _neighbours(place: tuple[str, str], around: Sequence[tuple[str, str, Page] | None]) -> list[Page]:
-    """Those of the pages before and after that are of the same host, the nearer path first."""
-    near = [(-len(os.path.commonprefix([place[1], p[1]])), i, p[2]) for i, p in enumerate(around) if p and place[0] and p[0] == place[0]]
-    return [page for _, _, page in sorted(near, key=lambda n: n[:2])]
+@dataclass
+class Located:
+    """A page with its row's values and its place on the web."""
+
+    id: pa.Scalar
+    url: pa.Scalar
+    host: str
+    path: str
+    page: Page
+
+    def continues(self, other: Located) -> bool:
+        """Whether this page is a copy of one before it on the same host."""
+        a, b = self.page.whole, other.page.whole
+        return self.host != "" and self.host == other.host and is_copy(a, b, set(shared_lines(a, b)))
+
+    def text(self, around: Sequence[Located | None]) -> str:
+        """The page's text, told from those of the pages around it that are of the same host, the nearer path first."""
+        near = [p for p in around if p and self.host and p.host == self.host]
+        near.sort(key=lambda p: -len(os.path.commonprefix([self.path, p.path])))
+        return "\n".join(without_template(self.page, [p.page for p in near]))
 
 
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of pages that come in the order of their URLs.
 
-    A page's text is made once the next page is read, so the last page of a batch goes out with the
-    following batch.
+    Pages without a marked article wait until a page comes that is no copy of them, so all copies in a row
+    are compared with the other pages before and after them. A task holds the lines of its own pages at most.
     """
-    before = waiting = kept = None
+    before: Located | None = None
+    copies: list[Located] = []
+    schema = None
+
+    def texts(found: Sequence[tuple[Located, str]]) -> pa.RecordBatch:
+        columns = ([p.id.as_py() for p, _ in found], [p.url.as_py() for p, _ in found], [text for _, text in found])
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, schema)], ["id", "url", "text"])
+
     for batch in batches:
-        texts = []
-        for host, path, source in zip(*(batch[c] for c in ("host", "path", "html"))):
-            page = host.as_py(), path.as_py(), read_page(source.as_py() or "")
-            if waiting:
-                texts.append("\n".join(without_template(waiting[2], _neighbours(waiting, (before, page)))))
-            before, waiting = waiting, page
-        rows = batch.select(["id", "url"])
-        rows = pa.concat_batches([kept, rows]) if kept else rows
-        kept = rows.slice(len(texts))
-        yield pa.record_batch([*rows.slice(0, len(texts)).columns, pa.array(texts, pa.string())], ["id", "url", "text"])
-    if kept:
-        text = "\n".join(without_template(waiting[2], _neighbours(waiting, (before,))))
-        yield pa.record_batch([*kept.columns, pa.array([text])], ["id", "url", "text"])
+        schema = [batch.schema.field("id").type, batch.schema.field("url").type, pa.string()]
+        done = []
+        for id_, url, host, path, source in zip(*(batch[c] for c in ("id", "url", "host", "path", "html"))):
+            new = Located(id_, url, host.as_py(), path.as_py(), read_page(source.as_py() or ""))
+            if not new.page.whole:  # tells nothing about a template
+                done.append((new, ""))
+                continue
+            if copies and not new.continues(copies[-1]):
+                done += [(p, p.text((before, new))) for p in copies]
+                before, copies = copies[-1], []
+            if not new.page.marked:
+                copies.append(new)
+            else:
+                done.append((new, new.text(())))
+                before = before if copies else new
+        yield texts(done)
+    if copies:
+        yield texts([(p, p.text((before,))) for p in copies])

@@ -107,3 +107,17 @@ def test_page_texts(spark):
     assert got[1] == "Head & line\nSome bold text\nnext <tag> a < b"
     assert got[2] == "first story" and got[5] == "site header\nalone\nsite footer" and got[7] == ""
     assert got[6] == "site header\nno url\nsite footer"
+    assert got[3] == got[4] == "second story\nmore"
+
+
+def test_copies_and_task_edges_keep_no_template(spark):
+    """Every page loses its site's template: within long runs of copies, and wherever the pages are cut into tasks."""
+    stories = ["one quiet harbour", "two loaves of rye", "three old maps"]
+    html = lambda story: f"<div>site header</div><div>pick a section</div><p>{story}</p><p>{story[::-1]}</p><div>site footer</div>"
+    rows = [(f"http://h{host}.example/{at:02}", html(stories[at // 7])) for host in range(40) for at in range(0, 21, 1 if host % 8 == 0 else 7)]
+    rows += [(f"http://large.example/{at:05}", html(f"tale {chr(97 + at % 26) * 4}")) for at in range(page_text.HOST_PAGES + 200)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    found = page_text.extract_main_text(pages).collect()
+    assert len(found) == len(rows)
+    wrong = [r for r in found if r.text.split("\n") != [(story := rows[r.page_id][1].split("<p>")[1][:-4]), story[::-1]]]
+    assert not wrong, wrong[:3]

@@ -100,7 +100,8 @@ def train(
 
     At most ``rows`` labels are used, picked by the hash of their id, and as many texts. Texts are
     learned from in the order of their hash, so the same tables give the same model. Their features
-    are made where the texts are and learned from in one task, whose memory that bound limits.
+    are made where the texts are, and one task learns from them. Spark sorts them for it, once for each pass, and
+    spills what memory can't hold, so the task has one batch of them at a time.
     Null labels and ids are ignored. Without labelled texts every score is 0.5.
     """
     known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).dropna()
@@ -123,22 +124,19 @@ def train(
                 at += len(column)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = []
-        for batch in batches:
-            for place, label, bucket, value in zip(*(batch[c] for c in ("place", "label", "bucket", "value"))):
-                examples.append((place.as_py(), label.as_py(), bucket.values.to_numpy(), value.values.to_numpy()))
-        examples.sort(key=lambda e: e[0])
         model = Leader()
-        for _ in range(passes):
-            for _, label, bucket, value in examples:
-                model.learn(bucket, value, label)
+        for batch in batches:
+            for label, bucket, value in zip(*(batch[c] for c in ("label", "bucket", "value"))):
+                model.learn(bucket.values.to_numpy(), value.values.to_numpy(), label.as_py())
         weights = model.weights(slice(None))
         at = np.flatnonzero(weights)
         yield pa.record_batch({"bucket": at.astype(np.int32), "weight": weights[at]})
 
     made = chosen.select(F.xxhash64("id", "text").alias("place"), "label", "text").mapInArrow(
         features, "place bigint, label int, bucket array<int>, value array<float>")
-    learned = made.limit(rows).mapInArrow(learn, "bucket int, weight double").toArrow()  # at most one row a bucket
+    repeated = made.limit(rows).coalesce(1).select(F.explode(F.sequence(F.lit(1), F.lit(passes))).alias("pass"), "*")
+    examples = repeated.sortWithinPartitions("pass", "place").select("label", "bucket", "value")
+    learned = examples.mapInArrow(learn, "bucket int, weight double").toArrow()  # at most one row a bucket
     weights = np.zeros(BUCKETS + 1)
     weights[learned["bucket"].to_numpy()] = learned["weight"].to_numpy()
     return weights

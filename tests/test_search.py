@@ -178,3 +178,15 @@ def test_search_reads_only_the_buckets_of_its_terms(spark, tmp_path):
     plan = stored._jdf.queryExecution().executedPlan().toString()
     filters = plan[plan.index("PartitionFilters:"):].split("]")[0]
     assert "term_bucket" in filters
+
+
+def test_a_search_passes_on_only_documents_that_can_be_listed(spark):
+    """Most documents match; the pairs of request and document stay where they are scored."""
+    texts = [(0, i, f"R{i % 700}", "A", "2016", "fusion " * (1 + i % 7) + "word " * (i % 97)) for i in range(2000)]
+    raw = spark.createDataFrame(
+        texts, "load_id int, row_id long, reference_id string, diagnosis_category string, report_year string, findings string")
+    post, docs = search.postings(raw), search.documents(raw)
+    asked = search.plain_requests("fusion word", 10, spark=spark)
+    assert search.scored_documents(post, docs, asked).count() < 1000
+    hits = search.search(post, docs, asked).orderBy("rank").collect()
+    assert [(r.reference_id, r.text_match, r.cosine_similarity) for r in hits] == brute_search([t[1:] for t in texts], "fusion word", 10)

@@ -9,6 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from reviewstar.operators import search
+from reviewstar.operators.block_scores import best_of_blocks
 from reviewstar.operators.phrases import search_phrases
 from reviewstar.operators.vector_search import search_vectors
 from reviewstar.plans import loads
@@ -80,6 +81,34 @@ def test_one_word_phrases_score_like_keywords(spark, frames):
     assert scores(search_phrases(post, docs, asked), "phrase_match") == scores(search.search(post, docs, asked), "text_match")
 
 
+@pytest.fixture
+def passed_on(monkeypatch):
+    """How many pairs of request and document leave the blocks where they are scored."""
+    counts = []
+
+    def counted(*args):
+        found = best_of_blocks(*args).checkpoint()
+        counts.append(found.count())
+        return found
+
+    for module in ("phrases",):
+        monkeypatch.setattr(f"reviewstar.operators.{module}.best_of_blocks", counted)
+    return counts
+
+
+def many_cases(spark):
+    """2,000 made-up cases that all hold the phrase; the shorter a text, the better it matches."""
+    rows = [(0, i, f"R{i:04}", "A", "2016", "spinal fusion" + " word" * i) for i in range(2000)]
+    return spark.createDataFrame(rows, "load_id int, row_id long, reference_id string, diagnosis_category string, report_year string, findings string")
+
+
+def test_phrases_of_many_cases(spark, passed_on):
+    raw = many_cases(spark)
+    hits = search_phrases(search.postings(raw), search.documents(raw), search.plain_requests("spinal fusion", 5, spark=spark)).orderBy("rank").collect()
+    assert [r.reference_id for r in hits] == [f"R{i:04}" for i in range(5)]
+    assert passed_on[0] < 1000
+
+
 def letters(text):
     return [text.lower().count(c) for c in "abcdefghijklmnopqrstuvwxyz"]
 

@@ -91,7 +91,7 @@ def passed_on(monkeypatch):
         counts.append(found.count())
         return found
 
-    for module in ("phrases",):
+    for module in ("phrases", "vector_search"):
         monkeypatch.setattr(f"reviewstar.operators.{module}.best_of_blocks", counted)
     return counts
 
@@ -109,6 +109,14 @@ def test_phrases_of_many_cases(spark, passed_on):
     assert passed_on[0] < 1000
 
 
+def test_vectors_of_many_cases(spark, passed_on):
+    raw = many_cases(spark).withColumn("vector", F.array(F.lit(1.0), F.col("row_id").cast("double")))
+    asked = search.plain_requests("spinal", 5, spark=spark).withColumn("vector", F.array(F.lit(1.0), F.lit(0.0)))
+    hits = search_vectors(search.postings(raw), search.documents(raw), asked).orderBy("rank").collect()
+    assert [r.reference_id for r in hits] == [f"R{i:04}" for i in range(5)]
+    assert passed_on[0] < 1000
+
+
 def letters(text):
     return [text.lower().count(c) for c in "abcdefghijklmnopqrstuvwxyz"]
 

@@ -21,6 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewstar.sources.landing import CASE_COLUMNS, DELIVERY_SCHEMA, earliest_deliveries, with_null_tokens
 
+# Landing files that a batch takes. A batch costs seconds however little it reads, so a folder of many small
+# files must not take one for each.
+FILES_PER_BATCH = 1000
+
 DELIVERY_KEY = ["file_name", "arrived_at"]
 LINE_KEY = [*DELIVERY_KEY, "line_no"]
 INGESTED_COLUMNS = ("file_name", "line_no", "arrived_at", *CASE_COLUMNS, "sentiment", "summary")
@@ -30,7 +34,7 @@ class DeliveryIngest:
     """A delivery-ingest stream from ``landing_dir`` into the table at ``target_dir``."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-                 files_per_batch: int = 1):
+                 files_per_batch: int = FILES_PER_BATCH):
         self.spark = spark
         self.landing_dir = landing_dir
         self.target_dir = target_dir.rstrip("/")

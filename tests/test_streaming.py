@@ -90,3 +90,15 @@ def test_ingest_loads_each_file_once_across_restarts(spark):
     assert (row.review_type, row.patient_gender, row.sentiment) == (None, None, None)
     assert out.select("file_name", "line_no").distinct().count() == 6
     assert set(out.columns) >= set(CASE_COLUMNS)
+
+
+def test_many_small_files_take_few_batches(spark):
+    root = tempfile.mkdtemp(prefix="reviewstar-many-")
+    landing, target = os.path.join(root, "landing"), os.path.join(root, "raw")
+    os.makedirs(landing)
+    for i in range(6):  # the last file repeats the name of the first
+        _land(spark, landing, _delivery(f"in/{i % 5}.csv", datetime(2025, 1, 1 + i), 3, str(i)), time.time() - 1000 + i)
+    stream = DeliveryIngest(spark, landing, target, os.path.join(root, "ckpt"))
+    stream.run_available()
+    assert sorted((r.file_name, r.arrived_at.day) for r in stream.result().collect()) == [(f"in/{i}.csv", i + 1) for i in range(5) for _ in range(3)]
+    assert len([name for name in os.listdir(target) if name.startswith("batch_id=")]) == 1

@@ -2,6 +2,7 @@ import json
 import math
 from collections import Counter
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -190,3 +191,30 @@ def test_a_search_passes_on_only_documents_that_can_be_listed(spark):
     assert search.scored_documents(post, docs, asked).count() < 1000
     hits = search.search(post, docs, asked).orderBy("rank").collect()
     assert [(r.reference_id, r.text_match, r.cosine_similarity) for r in hits] == brute_search([t[1:] for t in texts], "fusion word", 10)
+
+
+def test_an_index_stores_postings_as_lists(spark, tmp_path):
+    """A term of many documents takes a few rows, and searches of the stored lists find what single postings give."""
+    texts = [(0, i, f"R{i}", "A", "2016", "spinal fusion " * (1 + i % 3) + f"case{i}", f"f{i % 2}" if i % 5 else None) for i in range(400)]
+    raw = spark.createDataFrame(
+        texts, "load_id int, row_id long, reference_id string, diagnosis_category string, report_year string, findings string, file_name string")
+    wh = Warehouse(spark, str(tmp_path))
+    wh.write_load(search.posting_lists(raw).drop("load_id"), "postings", 0, sort_within=["term"], partition_by="term_bucket")
+    stored = wh.read_load("postings", 0)
+    assert stored.where("term = 'fusion'").count() <= 3 * raw.rdd.getNumPartitions()
+    rows = lambda post: sorted((r.row_id, r.term, r.tf, r.file_name, tuple(r.places)) for r in post.collect())
+    expected = sorted(
+        (i, term, len(at), name, tuple(at)) for _, i, *_, text, name in texts for term in set(brute_tokens(text))
+        for at in [[n for n, word in enumerate(brute_tokens(text)) if word == term]] if name)
+    assert rows(search.each_posting(stored, places=True).where("file_name is not null")) == expected
+    asked, docs = search.plain_requests("fusion", 7, spark=spark), search.documents(raw)
+    hits = lambda post: sorted((r.rank, r.reference_id, r.text_match, r.cosine_similarity) for r in search.search(post, docs, asked).collect())
+    assert hits(stored) == hits(search.postings(raw))
+
+
+def test_storing_an_index_shuffles_nothing(spark, tmp_path, monkeypatch):
+    raw = spark.createDataFrame([(0, 1, "R", "A", "2016", "spinal fusion")],
+                                "load_id int, row_id long, reference_id string, diagnosis_category string, report_year string, findings string")
+    monkeypatch.setattr(type(raw), "repartition", lambda *_: pytest.fail("postings are dealt out anew"))
+    Warehouse(spark, str(tmp_path)).write_load(
+        search.posting_lists(raw).drop("load_id"), "postings", 0, sort_within=["term"], partition_by="term_bucket")

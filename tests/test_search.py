@@ -144,6 +144,16 @@ def test_request_validation(spark):
     assert search.validate_requests(reqs).where("request_id = 20").first().n == 3_000_000_000
 
 
+def test_a_request_without_a_limit_gets_ten_hits(spark):
+    # Cases and the request are made up for the test.
+    rows = [(0, i, f"R{i:02}", "Oncology", "2016", f"therapy number {i}") for i in range(30)]
+    raw = spark.createDataFrame(rows, "load_id int, row_id long, reference_id string, diagnosis_category string, report_year string, findings string")
+    bodies = [(1, '{"query": "therapy", "columns": ["Findings"]}'), (2, '{"query": "therapy", "columns": ["Findings"], "limit": 12}')]
+    accepted = search.accepted_requests(spark.createDataFrame(bodies, "request_id bigint, body string"))
+    hits = search.search(search.postings(raw), search.documents(raw), accepted)
+    assert Counter(h.request_id for h in hits.collect()) == {1: 10, 2: 12}
+
+
 def test_large_limit_returns_every_hit_beside_a_bad_request(spark):
     post, docs = _frames(spark)
     bodies = [(1, json.dumps({"query": "therapy", "columns": ["Findings"], "limit": 3_000_000_000})), (2, BODIES[14][1])]

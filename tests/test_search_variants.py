@@ -186,3 +186,19 @@ def test_index_as_it_stood(spark, monkeypatch):
         mine = [r for r in hits if r.request_id == i]
         assert rows(mine) == rows(rebuilt.collect())
         assert {r.indexed_documents for r in mine} == {sum(t is not None for found in texts[:n] for t in found)}
+
+
+@pytest.fixture(scope="module")
+def asked_without_limit(spark):
+    """Thirty cases that hold a word, and a request for it without a limit, both made up for the tests."""
+    rows = [(0, i, f"R{i:02}", "A", "2016", f"therapy number {i}") for i in range(30)]
+    raw = spark.createDataFrame(rows, "load_id int, row_id long, reference_id string, diagnosis_category string, report_year string, findings string")
+    body = [(1, '{"query": "therapy", "columns": ["Findings"]}')]
+    return raw, search.accepted_requests(spark.createDataFrame(body, "request_id bigint, body string"))
+
+
+def test_ten_cases_of_the_index_as_it_stood_without_a_limit(asked_without_limit):
+    raw, asked = asked_without_limit
+    always = F.lit(None).cast("timestamp")
+    post, docs = (rows.withColumn("visible_at", always) for rows in (search.postings(raw), search.documents(raw)))
+    assert search.search(post, docs, asked.withColumn("as_of", F.current_timestamp())).count() == 10

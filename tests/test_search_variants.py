@@ -202,3 +202,8 @@ def test_ten_cases_of_the_index_as_it_stood_without_a_limit(asked_without_limit)
     always = F.lit(None).cast("timestamp")
     post, docs = (rows.withColumn("visible_at", always) for rows in (search.postings(raw), search.documents(raw)))
     assert search.search(post, docs, asked.withColumn("as_of", F.current_timestamp())).count() == 10
+
+
+def test_ten_cases_hold_a_phrase_without_a_limit(asked_without_limit):
+    raw, asked = asked_without_limit
+    assert search_phrases(search.postings(raw), search.documents(raw), asked).count() == 10

@@ -207,3 +207,9 @@ def test_ten_cases_of_the_index_as_it_stood_without_a_limit(asked_without_limit)
 def test_ten_cases_hold_a_phrase_without_a_limit(asked_without_limit):
     raw, asked = asked_without_limit
     assert search_phrases(search.postings(raw), search.documents(raw), asked).count() == 10
+
+
+def test_ten_cases_are_nearest_by_vector_without_a_limit(asked_without_limit):
+    raw, asked = asked_without_limit
+    docs = search.documents(raw.withColumn("vector", F.array("row_id", F.lit(1))))
+    assert search_vectors(search.postings(raw), docs, asked.withColumn("vector", F.array(F.lit(1), F.lit(1)))).count() == 10

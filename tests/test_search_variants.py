@@ -213,3 +213,9 @@ def test_ten_cases_are_nearest_by_vector_without_a_limit(asked_without_limit):
     raw, asked = asked_without_limit
     docs = search.documents(raw.withColumn("vector", F.array("row_id", F.lit(1))))
     assert search_vectors(search.postings(raw), docs, asked.withColumn("vector", F.array(F.lit(1), F.lit(1)))).count() == 10
+
+
+def test_responses_hold_ten_hits_without_a_limit(asked_without_limit):
+    raw, asked = asked_without_limit
+    hits = search.search(search.postings(raw), search.documents(raw), asked)
+    assert search.flatten_responses(search.responses(hits, asked)).count() == 10
